@@ -59,7 +59,7 @@ CUSTOMER_ADDRESS = TableContract(
         ("created_at", S), ("file_name", S),
     ),
     key=("id",),
-    required=("id", "customer_id"),
+    required=("id", "customer_id", "file_name"),
     max_length={"city": 255, "province": 255},
 )
 

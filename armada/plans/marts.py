@@ -50,7 +50,8 @@ def priced_sales(sales_raw: DataFrame) -> DataFrame:
 
 def price_class_per_sale(sales_raw: DataFrame) -> DataFrame:
     """Every sale with its parsed price and class."""
-    return priced_sales(sales_raw).select("vin", "price", "class")
+    price = parse_grouped_int(F.col("price"))
+    return sales_raw.select("vin", price.alias("price"), price_class(price).alias("class"))
 
 
 def sales_monthly(sales_raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:

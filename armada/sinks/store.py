@@ -147,6 +147,18 @@ class TableStore:
         self._write(rows, path, [BATCH_COLUMN], mode="overwrite")
         self._commit(path)
 
+    def write_batches(self, name: str, df: DataFrame, schema: T.StructType) -> None:
+        """Write several batches at once; ``df`` carries the ``batch`` column.
+
+        Only the partitions of the batches present are replaced.
+        """
+        if not self.exists(name):
+            self.create_if_absent(name, _with_batch(schema), [BATCH_COLUMN])
+        path = self.current_path(name)
+        rows = df.select(*schema.fieldNames(), BATCH_COLUMN)
+        self._write(rows, path, [BATCH_COLUMN], mode="overwrite")
+        self._commit(path)
+
     def read_batches(self, name: str, schema: T.StructType) -> DataFrame:
         """All batches of an append-only table, with the ``batch`` column."""
         if not self.exists(name):
