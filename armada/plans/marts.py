@@ -239,6 +239,21 @@ def refresh_mart(
     return store.read(name)
 
 
+def refresh_partitions(
+    store: TableStore, name: str, new_rows: DataFrame, keys: list[str], partition_col: str = "periode"
+) -> None:
+    """Upsert ``new_rows`` into a mart partitioned by ``partition_col``,
+    rewriting only the partitions the new rows touch.  The first call
+    creates the mart."""
+    assert_unique_keys(new_rows, keys)
+    if not store.exists(name):
+        store.replace(name, new_rows, partition_by=[partition_col])
+        return
+    periods = new_rows.select(partition_col).distinct()
+    current = store.read(name).select(*new_rows.columns).join(periods, partition_col, "left_semi")
+    store.overwrite_partitions(name, upsert(current, new_rows, keys), partition_col)
+
+
 def refresh_months(
     store: TableStore, name: str, new_rows: DataFrame, periods: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
