@@ -241,3 +241,85 @@ def service_type_mix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicles_per_customer_job(spark: SparkSession, folder: str) -> DataFrame:
     return vehicles_per_customer(Tables(spark, folder).sales_raw)
+
+
+# -- reference SQL (DuckDB) for tests ------------------------------------------
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_MODEL_SQL = f"upper(regexp_replace(model, '^{_WS}+|{_WS}+$', '', 'g'))"
+_PRICE_SQL = "TRY_CAST(trim(replace(price, '.', '')) AS BIGINT)"
+
+TOP_MODELS_BY_REVENUE_SQL = f"""
+WITH m AS (SELECT strftime(invoice_date, '%Y') AS year, {_MODEL_SQL} AS model, CAST(sum(p) AS BIGINT) AS revenue,
+                  CAST(count(*) AS BIGINT) AS sales
+           FROM (SELECT *, {_PRICE_SQL} AS p FROM sales_raw) WHERE p IS NOT NULL AND invoice_date IS NOT NULL
+           GROUP BY 1, 2)
+SELECT year, CAST(rank AS INTEGER) AS rank, model, revenue, sales FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY revenue DESC, model ASC) AS rank FROM m) WHERE rank <= 5
+"""
+
+MONTHLY_REVENUE_RUNNING_TOTAL_SQL = f"""
+WITH m AS (SELECT strftime(invoice_date, '%Y-%m') AS periode, {_MODEL_SQL} AS model, CAST(sum(p) AS BIGINT) AS revenue
+           FROM (SELECT *, {_PRICE_SQL} AS p FROM sales_raw) WHERE p IS NOT NULL AND invoice_date IS NOT NULL
+           GROUP BY 1, 2)
+SELECT periode, model, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY substr(periode, 1, 4), model ORDER BY periode) AS BIGINT) AS ytd_revenue
+FROM m
+"""
+
+SERVICE_GAP_DAYS_SQL = """
+WITH v AS (SELECT DISTINCT vin, service_date FROM after_sales_raw WHERE service_date IS NOT NULL),
+g AS (SELECT vin, date_diff('day', lag(service_date) OVER (PARTITION BY vin ORDER BY service_date), service_date) AS gap FROM v)
+SELECT vin, CAST(count(*) AS BIGINT) AS visits, CAST(min(gap) AS INTEGER) AS min_gap, CAST(max(gap) AS INTEGER) AS max_gap,
+       avg(gap) AS mean_gap
+FROM g GROUP BY vin HAVING count(*) >= 2
+"""
+
+FIRST_SERVICE_AFTER_SALE_SQL = """
+WITH s AS (SELECT vin, min(invoice_date) AS sold_on FROM sales_raw WHERE invoice_date IS NOT NULL GROUP BY vin)
+SELECT s.vin, s.sold_on, min(a.service_date) AS first_service,
+       CAST(date_diff('day', s.sold_on, min(a.service_date)) AS INTEGER) AS days
+FROM s LEFT JOIN after_sales_raw a ON a.vin = s.vin AND a.service_date >= s.sold_on
+GROUP BY s.vin, s.sold_on
+"""
+
+FLEET_SHARE_OF_SERVICES_SQL = """
+WITH c AS (SELECT strftime(service_date, '%Y') AS year, customer_id, count(*) AS tickets
+           FROM after_sales_raw WHERE service_date IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY tickets DESC, customer_id ASC) AS rank,
+             sum(tickets) OVER (PARTITION BY year) AS total FROM c)
+SELECT year, CAST(rank AS INTEGER) AS rank, customer_id, CAST(tickets AS BIGINT) AS tickets,
+       CAST(tickets AS DOUBLE) / total AS share
+FROM r WHERE rank <= 10
+"""
+
+CUSTOMER_VALUE_SUMMARY_SQL = f"""
+WITH ids AS (SELECT DISTINCT id AS customer_id FROM customers_raw),
+b AS (SELECT customer_id, count(DISTINCT vin) AS vehicles, sum({_PRICE_SQL}) AS spent FROM sales_raw GROUP BY 1),
+s AS (SELECT customer_id, count(*) AS tickets, max(service_date) AS last_service FROM after_sales_raw GROUP BY 1)
+SELECT ids.customer_id, CAST(coalesce(vehicles, 0) AS BIGINT) AS vehicles, CAST(coalesce(spent, 0) AS BIGINT) AS spent,
+       CAST(coalesce(tickets, 0) AS BIGINT) AS tickets, last_service
+FROM ids LEFT JOIN b USING (customer_id) LEFT JOIN s USING (customer_id)
+"""
+
+SERVICE_TYPE_MIX_SQL = f"""
+WITH t AS (SELECT strftime(service_date, '%Y') AS year, {_MODEL_SQL} AS model, service_type, count(*) AS tickets
+           FROM after_sales_raw WHERE service_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT year, model, service_type, CAST(tickets AS BIGINT) AS tickets,
+       CAST(tickets AS DOUBLE) / sum(tickets) OVER (PARTITION BY year, model) AS share
+FROM t
+"""
+
+VEHICLES_PER_CUSTOMER_SQL = """
+SELECT CAST(n AS BIGINT) AS vehicles, CAST(count(*) AS BIGINT) AS customers
+FROM (SELECT customer_id, count(DISTINCT vin) AS n FROM sales_raw GROUP BY 1) GROUP BY 1
+"""
+
+YOY_SALES_GROWTH_SQL = f"""
+WITH y AS (SELECT strftime(invoice_date, '%Y') AS year, {_MODEL_SQL} AS model, count(DISTINCT vin) AS units,
+                  coalesce(sum({_PRICE_SQL}), 0) AS revenue
+           FROM sales_raw WHERE invoice_date IS NOT NULL GROUP BY 1, 2)
+SELECT y.year, y.model, CAST(y.units AS BIGINT) AS units, CAST(y.revenue AS BIGINT) AS revenue,
+       CAST(p.units AS BIGINT) AS prev_units, CAST(p.revenue AS BIGINT) AS prev_revenue,
+       CASE WHEN p.revenue IS NOT NULL AND p.revenue <> 0 THEN y.revenue / p.revenue - 1 END AS revenue_growth
+FROM y LEFT JOIN y p ON p.model = y.model AND CAST(p.year AS INTEGER) = CAST(y.year AS INTEGER) - 1
+"""

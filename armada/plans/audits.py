@@ -197,3 +197,51 @@ def vin_spelling_variants_job(spark: SparkSession, folder: str) -> DataFrame:
 def model_spelling_variants_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return model_spelling_variants({"sales_raw": t.sales_raw, "after_sales_raw": t.after_sales_raw})
+
+
+# -- reference SQL (DuckDB) for tests ------------------------------------------
+UNSOLD_SERVICED_VINS_SQL = """
+SELECT vin, CAST(count(*) AS BIGINT) AS tickets, min(service_date) AS first_service, max(service_date) AS last_service
+FROM after_sales_raw WHERE vin NOT IN (SELECT vin FROM sales_raw WHERE vin IS NOT NULL)
+GROUP BY vin
+"""
+
+UNKNOWN_CUSTOMER_SERVICES_SQL = """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS tickets, CAST(count(DISTINCT vin) AS BIGINT) AS vins
+FROM after_sales_raw WHERE customer_id NOT IN (SELECT id FROM customers_raw WHERE id IS NOT NULL)
+GROUP BY customer_id
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_rows,
+           CAST(sum(n) - count(*) AS BIGINT) AS extra_copies, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS repeated_rows
+    FROM (SELECT count(*) AS n FROM {t} GROUP BY ALL)"""
+    .replace("GROUP BY ALL", "GROUP BY " + cols)
+    for t, cols in (
+        ("customers_raw", "id, name, dob, created_at"),
+        ("sales_raw", "vin, customer_id, model, invoice_date, price, created_at"),
+        ("after_sales_raw", "service_ticket, vin, customer_id, model, service_date, service_type, created_at"),
+        ("customer_address", "id, customer_id, address, city, province, created_at, file_name"),
+    )
+)
+
+VIN_SPELLING_VARIANTS_SQL = """
+SELECT upper(trim(vin)) AS vin_normal, CAST(count(DISTINCT vin) AS BIGINT) AS spellings, CAST(count(*) AS BIGINT) AS tickets
+FROM after_sales_raw GROUP BY 1 HAVING count(DISTINCT vin) >= 2
+"""
+
+_CREATED_SQL = """CASE WHEN regexp_full_match(created_at, '\\d{4}-\\d{2}-\\d{2} \\d{1,2}:\\d{2}:\\d{2}')
+     THEN TRY_CAST(TRY_STRPTIME(created_at, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END"""
+
+LATE_ROWS_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, strftime({d}, '%Y-%m') AS periode, CAST(count(*) AS BIGINT) AS rows,
+           CAST(count(*) FILTER (WHERE lag > 7) AS BIGINT) AS late_rows, CAST(max(lag) AS INTEGER) AS max_lag_days
+    FROM (SELECT {d}, date_diff('day', {d}, CAST({_CREATED_SQL} AS DATE)) AS lag FROM {t})
+    WHERE {d} IS NOT NULL AND lag IS NOT NULL GROUP BY 1, 2"""
+    for t, d in (("sales_raw", "invoice_date"), ("after_sales_raw", "service_date"))
+)
+
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}"
+    for t in (*RAW_TABLES, DICTIONARY_TABLE, *STORED_MARTS)
+)

@@ -199,3 +199,12 @@ def address_history_intervals_job(spark: SparkSession, folder: str) -> DataFrame
 def customers_without_address_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return customers_without_address(t.customers_raw, t.customer_address, t.after_sales_raw)
+
+
+# -- reference SQL (DuckDB) for tests ------------------------------------------
+CUSTOMERS_WITHOUT_ADDRESS_SQL = """
+WITH ids AS (SELECT DISTINCT id AS customer_id FROM customers_raw
+             WHERE id NOT IN (SELECT customer_id FROM customer_address WHERE customer_id IS NOT NULL)),
+t AS (SELECT customer_id, count(*) AS tickets FROM after_sales_raw GROUP BY 1)
+SELECT ids.customer_id, CAST(coalesce(tickets, 0) AS BIGINT) AS tickets FROM ids LEFT JOIN t USING (customer_id)
+"""
