@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -56,16 +57,17 @@ def _misra_gries_partition(key: str, k: int):
     return summarise
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, min_share: float, max_error: float = 0.001) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with estimated counts.
 
     One pass over ``df``.  Each partition is summarised to at most ``k``
-    Misra-Gries counters; the counters are summed per key and reduced once
-    more to ``k``.  Every estimate undercounts by at most N/(k+1), so every
-    key with a true share of ``min_share`` or more is reported, and the
-    reported estimate is within N/(k+1) of the truth.  ``key`` must be a
-    bigint column.
+    Misra-Gries counters, ``k + 1 >= 1 / max_error``; the counters are summed
+    per key and reduced once more to ``k``.  Every estimate undercounts by
+    at most N/(k+1) <= ``max_error`` * N, so every key with a true share of
+    ``min_share`` or more is reported, and every reported key holds at least
+    ``min_share - max_error`` of the rows.  ``key`` must be a bigint column.
     """
+    k = max(1, math.ceil(1.0 / max_error) - 1)
     schema = T.StructType(
         [
             T.StructField(key, T.LongType()),
@@ -81,8 +83,6 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = 2000) -> D
         F.when(F.count("*") > k, F.min("counter")).otherwise(F.lit(0)).alias("cut")
     )
     n = total.scalar()
-    c = cut.scalar()
-    estimated = merged.select(key, (F.col("counter") - c).alias("estimated"))
-    # Report when the estimate could still be a key of share >= min_share.
-    threshold = n * F.lit(min_share) - n / F.lit(k + 1)
+    estimated = merged.select(key, (F.col("counter") - cut.scalar()).alias("estimated"))
+    threshold = n * F.lit(min_share - max_error)
     return estimated.where((F.col("estimated") > 0) & (F.col("estimated") >= threshold))
