@@ -17,6 +17,7 @@ is ever deleted.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +68,18 @@ class TableStore:
 
     # -- reads -------------------------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current version; partition folders become columns."""
+        """The current version; partition folders become columns.
+
+        Without ``schema`` the schema recorded at commit is used, so partition
+        values keep their type (``periode=2026`` stays a string).
+        """
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} does not exist in {self.root}")
+        if schema is None:
+            recorded = self.fs.read_text(f"{path}/{COMMIT_MARKER}")
+            if recorded:
+                schema = T.StructType.fromJson(json.loads(recorded))
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -83,8 +92,10 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
 
-    def _commit(self, path: str) -> None:
-        self.fs.write_text(f"{path}/{COMMIT_MARKER}", "")
+    def _commit(self, path: str, df: DataFrame) -> None:
+        """Publish a written folder; the marker records the table schema
+        (data columns first, partition columns last, as Spark reads them)."""
+        self.fs.write_text(f"{path}/{COMMIT_MARKER}", json.dumps(df.schema.jsonValue()))
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version, then publish it.
@@ -102,11 +113,12 @@ class TableStore:
         written = {}
         for name, df in tables.items():
             path = self._version_path(name, self._next_version(name))
-            self._write(df, path, partition_by.get(name))
-            written[name] = path
-        for path in written.values():
-            self._commit(path)
-        return written
+            parts = partition_by.get(name) or []
+            self._write(df, path, parts)
+            written[name] = (path, df.select(*[c for c in df.columns if c not in parts], *parts))
+        for path, df in written.values():
+            self._commit(path, df)
+        return {name: path for name, (path, _) in written.items()}
 
     def create_if_absent(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> bool:
         """Create an empty typed table unless one exists; True when created."""
@@ -132,7 +144,7 @@ class TableStore:
             raise FileNotFoundError(f"table {name} does not exist in {self.root}")
         staged = self.stage(df, f"{name}-partitions")
         self._write(staged, path, [partition_col], mode="overwrite")
-        self._commit(path)
+        self._commit(path, staged.select(*[c for c in staged.columns if c != partition_col], partition_col))
 
     def write_batch(self, name: str, df: DataFrame, batch: str, schema: T.StructType) -> None:
         """Write one batch of an append-only table as partition ``batch``.
@@ -145,7 +157,7 @@ class TableStore:
         path = self.current_path(name)
         rows = df.select(*schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch))
         self._write(rows, path, [BATCH_COLUMN], mode="overwrite")
-        self._commit(path)
+        self._commit(path, rows)
 
     def write_batches(self, name: str, df: DataFrame, schema: T.StructType) -> None:
         """Write several batches at once; ``df`` carries the ``batch`` column.
@@ -157,7 +169,7 @@ class TableStore:
         path = self.current_path(name)
         rows = df.select(*schema.fieldNames(), BATCH_COLUMN)
         self._write(rows, path, [BATCH_COLUMN], mode="overwrite")
-        self._commit(path)
+        self._commit(path, rows)
 
     def read_batches(self, name: str, schema: T.StructType) -> DataFrame:
         """All batches of an append-only table, with the ``batch`` column."""
