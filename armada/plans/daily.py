@@ -56,11 +56,11 @@ def refresh_marts(
 
 def daily_run(store: TableStore, t: Tables, run_date=DEFAULT_RUN_DATE) -> bool:
     """Ingest the run date's file (exact name only) and refresh the marts.
-    Returns False, with no mart touched, when the file is rejected."""
+    Returns False, with no mart touched, when the file is missing or rejected."""
     dictionary = load_region_dictionary(t.region_keywords)
     try:
         ingest_day_lines(store, t.customer_address, dictionary, run_date, fallback=False)
-    except RejectedFile:
+    except (RejectedFile, FileNotFoundError):
         return False
     refresh_marts(store, t.sales_raw, t.after_sales_raw, t.customers_raw,
                   t.sales_monthly_stored, t.service_yearly_stored)

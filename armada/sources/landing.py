@@ -24,6 +24,12 @@ LANDING_COLUMNS = ("id", "customer_id", "address", "city", "province", "created_
 LANDING_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LANDING_COLUMNS])
 
 
+# A bare empty field reads as null and a quoted empty field ("") as the empty
+# string only when Spark's nullValue is a text no file contains; the default
+# ("") would turn both into null.
+NULL_SENTINEL = "\u0000"
+
+
 class BadLandingFile(ValueError):
     """A landing file holds a value that does not fit its column type."""
 
@@ -60,6 +66,7 @@ def _csv_reader(spark: SparkSession, multiline: bool):
         .option("multiLine", multiline)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NULL_SENTINEL)
         .option("mode", "FAILFAST")
         .option("inferSchema", False)
     )

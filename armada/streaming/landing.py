@@ -31,7 +31,7 @@ from armada.fs import FileSystem
 from armada.plans.ingest import ingest_lines
 from armada.sinks import BATCH_COLUMN, TableStore
 from armada.sources import RegionDictionary
-from armada.sources.landing import LANDING_TEXT_SCHEMA
+from armada.sources.landing import LANDING_TEXT_SCHEMA, NULL_SENTINEL
 
 LANDING_LOG = "landing_log"
 LOG_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("file_path", T.StringType())])
@@ -47,6 +47,7 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
         .option("multiLine", multiline)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NULL_SENTINEL)
         .option("mode", "FAILFAST")
         .option("pathGlobFilter", "customer_address_*.csv")
     )
