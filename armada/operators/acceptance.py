@@ -73,6 +73,8 @@ def _resolve_contested(membership: DataFrame) -> DataFrame:
     ``membership``: distinct (id, file_name) of valid files restricted to
     contested ids.  Returns (file_name, accepted).
     """
+    if membership.isEmpty():
+        return membership.select("file_name", F.lit(True).alias("accepted")).limit(0)
     status = membership.select("file_name").distinct().withColumn("state", F.lit("U")).checkpoint()
     while True:
         undecided = status.where(F.col("state") == "U")
@@ -111,7 +113,10 @@ def decide_files(lines: DataFrame, stored_ids: DataFrame | None = None) -> FileD
     file_name, ...) in name order against ``stored_ids`` (column id) stored
     before this run.
     """
-    checks = _file_checks(lines, stored_ids).checkpoint()
+    # Small per-file and per-contested-id tables are persisted (recomputed
+    # from their short lineage if an executor is lost); only the round loop
+    # checkpoints, because its lineage grows with every round.
+    checks = _file_checks(lines, stored_ids).persist()
     intrinsic_ok = (
         (F.col("null_key") == 0) & (F.col("bad_value") == 0)
         & (F.col("repeated_key") == 0) & (F.col("prestored_key") == 0)
@@ -119,13 +124,13 @@ def decide_files(lines: DataFrame, stored_ids: DataFrame | None = None) -> FileD
     valid = checks.where(intrinsic_ok).select("file_name")
     membership = lines.join(valid, "file_name", "left_semi").select("id", "file_name").distinct()
     contested_ids = membership.groupBy("id").count().where(F.col("count") > 1).select("id")
-    contested = membership.join(contested_ids, "id", "left_semi").checkpoint()
+    contested = membership.join(contested_ids, "id", "left_semi").persist()
     resolved = _resolve_contested(contested)
     accepted_files = (
         valid.join(resolved, "file_name", "left")
         .where(F.coalesce(F.col("accepted"), F.lit(True)))
         .select("file_name")
-        .checkpoint()
+        .persist()
     )
     accepted_lines = lines.join(accepted_files, "file_name", "left_semi")
 

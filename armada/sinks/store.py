@@ -168,6 +168,9 @@ class TableStore:
             self.create_if_absent(name, _with_batch(schema), [BATCH_COLUMN])
         path = self.current_path(name)
         rows = df.select(*schema.fieldNames(), BATCH_COLUMN)
+        # Range-partition on (batch, first column): each task writes into few
+        # batch folders, and a very large batch is still split over tasks.
+        rows = rows.repartitionByRange(BATCH_COLUMN, schema.fieldNames()[0])
         self._write(rows, path, [BATCH_COLUMN], mode="overwrite")
         self._commit(path, rows)
 

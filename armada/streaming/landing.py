@@ -67,8 +67,15 @@ def ingest_batch(
     """The ``foreachBatch`` function of the landing stream."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = batch.select("file_name", "file_path").distinct().checkpoint()
+        files = batch.select("file_name", "file_path").distinct().persist()
         if store.exists(LANDING_LOG):
             taken_before = store.read_batches(LANDING_LOG, LOG_SCHEMA).where(F.col(BATCH_COLUMN) != str(batch_id))
             files = files.join(taken_before.select("file_name"), "file_name", "left_anti")
