@@ -46,7 +46,8 @@ def approx_price_quantiles_per_model(sales_raw: DataFrame) -> DataFrame:
 
 
 def approx_top_customers_by_services(after_sales_raw: DataFrame, min_share: float = 0.01) -> DataFrame:
-    return heavy_hitters(after_sales_raw.select("customer_id"), "customer_id", min_share).select(
+    # Error bound 0.05% of all tickets, half the 0.1% the report promises.
+    return heavy_hitters(after_sales_raw.select("customer_id"), "customer_id", min_share, max_error=0.0005).select(
         "customer_id", F.col("estimated").cast("bigint").alias("estimated_tickets")
     )
 
