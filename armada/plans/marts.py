@@ -426,3 +426,24 @@ WITH mart AS ({CUSTOMER_SERVICE_YEARLY_SQL})
 SELECT periode, priority, CAST(count(*) AS BIGINT) AS vehicles, CAST(sum(count_service) AS BIGINT) AS tickets
 FROM mart GROUP BY 1, 2
 """
+
+SALES_MONTHLY_INCREMENTAL_SQL = f"""
+WITH touched AS (
+  SELECT DISTINCT strftime(invoice_date, '%Y-%m') AS periode FROM sales_raw
+  WHERE invoice_date IS NOT NULL
+    AND regexp_full_match(created_at, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{1,2}}:\\d{{2}}:\\d{{2}}')
+    AND TRY_STRPTIME(created_at, '%Y-%m-%d %H:%M:%S') >= TIMESTAMP '2026-07-01 00:00:00'),
+fresh AS (SELECT * FROM ({SALES_MONTHLY_SQL}) WHERE periode IN (SELECT periode FROM touched))
+SELECT periode, class, model, total_sales FROM fresh
+UNION ALL
+SELECT s.periode, s.class, s.model, s.total_sales FROM sales_monthly_stored s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.periode = s.periode AND f.class = s.class AND f.model = s.model)
+"""
+
+SALES_MONTHLY_UPSERT_SQL = f"""
+WITH fresh AS ({SALES_MONTHLY_SQL})
+SELECT periode, class, model, total_sales FROM fresh
+UNION ALL
+SELECT s.periode, s.class, s.model, s.total_sales FROM sales_monthly_stored s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.periode = s.periode AND f.class = s.class AND f.model = s.model)
+"""

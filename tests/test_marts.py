@@ -57,3 +57,20 @@ def test_class_is_set_per_sale_before_summing(spark):
     df = spark.createDataFrame(rows, "vin string, customer_id long, model string, invoice_date date, price string, created_at string")
     out = marts.sales_monthly(df).collect()
     assert [(r.periode, r["class"], r.model, r.total_sales) for r in out] == [("2025-08", "MEDIUM", "VELOS", 780000000)]
+
+
+def test_sales_monthly_incremental_matches_sql(spark, sf001, duck):
+    df = marts.sales_monthly_incremental_job(spark, sf001)
+    assert_same(df, duck, marts.SALES_MONTHLY_INCREMENTAL_SQL, ["periode", "class", "model", "total_sales"])
+
+
+def test_sales_monthly_upsert_matches_sql(spark, sf001, duck):
+    df = marts.sales_monthly_upsert_job(spark, sf001)
+    assert_same(df, duck, marts.SALES_MONTHLY_UPSERT_SQL, ["periode", "class", "model", "total_sales"])
+    stored = {(r.periode, r["class"], r.model): r.last_updated for r in
+              spark.read.parquet(f"{sf001}/sales_monthly_stored.parquet").collect()}
+    fresh = {(r.periode, r["class"], r.model) for r in marts.sales_monthly_job(spark, sf001).collect()}
+    for r in df.collect():
+        key = (r.periode, r["class"], r.model)
+        if key not in fresh:
+            assert r.last_updated == stored[key]
