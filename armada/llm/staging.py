@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder of the session."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from armada.session import workspace
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
+
+    Cuts the lineage, so that a lost executor costs no recomputation, and gives
+    Spark the real size of the table for later join choices.
+    """
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
