@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 250_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -29,10 +29,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_known_powers: dict[np.uint64, np.ndarray] = {}
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    steps = np.full(n, base, dtype=np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
+    if len(_known_powers.get(base, ())) < n:
+        steps = np.full(2 * n, base, dtype=np.uint64)
+        steps[0] = 1
+        _known_powers[base] = np.cumprod(steps)
+    return _known_powers[base][:n]
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +60,7 @@ def _shingles_of_batch(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
     firsts = np.searchsorted(starts, bounds)
     rolled = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
     for k in range(width):
-        rolled = rolled * _BASE + words[k : len(words) - width + 1 + k]
+        rolled = rolled * _BASE + words[k : k + len(rolled)]
     rolled = mix(rolled)
     for first, last in zip(firsts[:-1], firsts[1:]):
         if last - first >= width:
