@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from armada.sources.tables import read_table
+from armada.staging import staged
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -47,7 +48,7 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documen
                     yield pa.RecordBatch.from_pydict({"line": pa.array(lines, pa.binary()), "doc_id": pa.array([doc_id] * len(lines), pa.int64())})
 
     held = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    held = held.mapInArrow(hashes, "line binary, doc_id long")
+    held = staged(held.mapInArrow(hashes, "line binary, doc_id long"), "line-hashes")
     counted = held.groupBy("line").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
     frequent = counted.where(F.col("n") >= min_documents).select("line", "keeper")
     dropped = held.join(frequent, "line").where("doc_id <> keeper")
