@@ -55,19 +55,25 @@ class _Prefixes:
     """Hash table of everything a piece can begin with."""
 
     def __init__(self, pieces: dict[str, tuple[float, int]]):
-        known = {piece[:n]: None for piece in pieces for n in range(1, len(piece) + 1)}
-        hashes = np.zeros(len(known), dtype=np.uint64)
-        for at, text in enumerate(known):
-            for code in _codes(text).astype(np.uint64):
-                hashes[at : at + 1] = _extended(hashes[at : at + 1], code)
-        order = np.argsort(hashes)
-        found = [pieces.get(text, (0.0, -1)) for text in known]
-        self.hashes = np.append(hashes[order], np.uint64(0))
-        self.ids = np.array([i for _, i in found], dtype=np.int64)[order]
-        self.weights = np.array([w for w, _ in found])[order]
+        texts = sorted(pieces, key=len)
+        widths = np.array([len(t) for t in texts])
+        codes, first = _codes("".join(texts)).astype(np.uint64), np.cumsum(widths) - widths
+        values = np.array([pieces[t][0] for t in texts])
+        numbers = np.array([pieces[t][1] for t in texts], dtype=np.int64)
+        rolled, found = np.zeros(len(texts), dtype=np.uint64), []
+        for length in range(widths.max(initial=0)):
+            longer = widths > length
+            with np.errstate(over="ignore"):
+                rolled[longer] = _extended(rolled[longer], codes[first[longer] + length])
+            whole = widths[longer] == length + 1
+            found.append((rolled[longer], np.where(whole, numbers[longer], -1), np.where(whole, values[longer], 0.0)))
+        hashes, ids, weights = map(np.concatenate, zip(*found))
+        order = np.lexsort((-ids, hashes))
+        order = order[np.append(True, np.diff(hashes[order]) > 0)]  # one entry per string, the piece if it is one
+        self.hashes, self.ids, self.weights = np.append(hashes[order], np.uint64(0)), ids[order], weights[order]
         slots = np.arange(2**20, dtype=np.uint64) << _SLOT_BITS
         self.first = np.searchsorted(self.hashes[:-1], slots)
-        self.crowd = int(np.diff(np.append(self.first, len(known))).max())
+        self.crowd = int(np.diff(np.append(self.first, len(self.ids))).max())
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Entry number of each hash, or -1."""
