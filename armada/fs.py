@@ -34,12 +34,13 @@ class FileSystem:
         p, fs = self._path(path)
         fs.mkdirs(p)
 
-    def copy(self, src: str, dst: str) -> None:
-        """Copy one file; the source is left in place."""
-        sp, sfs = self._path(src)
-        dp, dfs = self._path(dst)
-        dfs.mkdirs(dp.getParent())
-        self._jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, sp, dfs, dp, False, True, self._conf)
+    def move(self, src: str, dst: str) -> None:
+        """Rename one file within its file system; fails if ``dst`` exists."""
+        sp, fs = self._path(src)
+        dp, _ = self._path(dst)
+        fs.mkdirs(dp.getParent())
+        if not fs.rename(sp, dp):
+            raise OSError(f"cannot move {src} to {dst}")
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small text file by writing a sibling and renaming it in place."""
@@ -48,7 +49,8 @@ class FileSystem:
         out = fs.create(tmp, True)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        fs.rename(tmp, p)
+        if not fs.rename(tmp, p):
+            raise OSError(f"cannot write {path}: it exists")
 
     def read_text(self, path: str) -> str | None:
         p, fs = self._path(path)

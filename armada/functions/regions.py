@@ -36,15 +36,14 @@ def keyword_alternation(keywords: Sequence[str]) -> str | None:
     return "(" + "|".join(parts) + ")"
 
 
-def first_keyword(c: Column, keywords: Sequence[str]) -> Column:
+def first_keyword(c: Column, keywords: Sequence[str] | Column) -> Column:
     """The keyword whose occurrence starts leftmost in ``c``, else null.
 
-    Matches anywhere in the text, without word boundaries.
+    Matches anywhere in the text, without word boundaries.  ``keywords`` may be
+    a column that holds their alternation.
     """
-    pattern = keyword_alternation(keywords)
-    if pattern is None:
-        return F.lit(None).cast("string")
-    return F.nullif(F.regexp_extract(c, pattern, 1), F.lit(""))
+    pattern = keywords if isinstance(keywords, Column) else F.lit(keyword_alternation(keywords)).cast("string")
+    return F.nullif(F.call_function("regexp_extract", c, pattern, F.lit(1)), F.lit(""))
 
 
 def join_keywords(prefix: Column, qualifier: Column) -> Column:
@@ -52,7 +51,7 @@ def join_keywords(prefix: Column, qualifier: Column) -> Column:
     return F.concat(prefix, F.lit(" "), qualifier)
 
 
-def map_region(cleaned: Column, prefixes: Sequence[str], qualifiers: Sequence[str]) -> Column:
+def map_region(cleaned: Column, prefixes: Sequence[str] | Column, qualifiers: Sequence[str] | Column) -> Column:
     """Leftmost prefix, a space and leftmost qualifier; else the cleaned text."""
     return F.coalesce(
         join_keywords(first_keyword(cleaned, prefixes), first_keyword(cleaned, qualifiers)),

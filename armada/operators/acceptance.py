@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armada.functions.dates import datetime_text_ok
+from armada.staging import staged
 
 REASONS = ("bad_value", "null_key", "repeated_key", "stored_key")
 
@@ -37,6 +38,9 @@ class FileDecisions:
     reasons: DataFrame  # file_name, reason, offending_rows (rejected files only)
     accepted_lines: DataFrame  # lines of accepted files, as given
 
+    def any_accepted(self) -> bool:
+        return not self.files.where("accepted").isEmpty()
+
 
 def _file_checks(lines: DataFrame, stored_ids: DataFrame | None) -> DataFrame:
     """Per file: line count and the intrinsic violation counts."""
@@ -113,10 +117,8 @@ def decide_files(lines: DataFrame, stored_ids: DataFrame | None = None) -> FileD
     file_name, ...) in name order against ``stored_ids`` (column id) stored
     before this run.
     """
-    # Small per-file and per-contested-id tables are persisted (recomputed
-    # from their short lineage if an executor is lost); only the round loop
-    # checkpoints, because its lineage grows with every round.
-    checks = _file_checks(lines, stored_ids).persist()
+    # Per-file and per-contested-id tables are small and read several times.
+    checks = staged(_file_checks(lines, stored_ids), "file-checks")
     intrinsic_ok = (
         (F.col("null_key") == 0) & (F.col("bad_value") == 0)
         & (F.col("repeated_key") == 0) & (F.col("prestored_key") == 0)
@@ -124,13 +126,11 @@ def decide_files(lines: DataFrame, stored_ids: DataFrame | None = None) -> FileD
     valid = checks.where(intrinsic_ok).select("file_name")
     membership = lines.join(valid, "file_name", "left_semi").select("id", "file_name").distinct()
     contested_ids = membership.groupBy("id").count().where(F.col("count") > 1).select("id")
-    contested = membership.join(contested_ids, "id", "left_semi").persist()
+    contested = staged(membership.join(contested_ids, "id", "left_semi"), "contested-ids")
     resolved = _resolve_contested(contested)
-    accepted_files = (
-        valid.join(resolved, "file_name", "left")
-        .where(F.coalesce(F.col("accepted"), F.lit(True)))
-        .select("file_name")
-        .persist()
+    accepted_files = staged(
+        valid.join(resolved, "file_name", "left").where(F.coalesce(F.col("accepted"), F.lit(True))).select("file_name"),
+        "accepted-files",
     )
     accepted_lines = lines.join(accepted_files, "file_name", "left_semi")
 

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from armada.staging import staged
+
 DEFAULT_LG_NOM_ENTRIES = 14  # k = 16384: exact below 16,384 values, ~0.8% error above
 
 
@@ -40,12 +42,12 @@ def _misra_gries_partition(key: str, k: int):
             rows += len(pdf)
             vc = pdf[key].value_counts(dropna=False)
             counts = vc if counts is None else counts.add(vc, fill_value=0)
+            if len(counts) > k:
+                top = counts.nlargest(k + 1)
+                counts = top.iloc[:k] - top.iloc[k]
+                counts = counts[counts > 0]
         if counts is None:
             return
-        if len(counts) > k:
-            top = counts.nlargest(k + 1)
-            counts = top.iloc[:k] - top.iloc[k]
-            counts = counts[counts > 0]
         yield pd.DataFrame(
             {
                 key: pd.array(list(counts.index) + [None], dtype="Int64"),
@@ -60,8 +62,8 @@ def _misra_gries_partition(key: str, k: int):
 def heavy_hitters(df: DataFrame, key: str, min_share: float, max_error: float = 0.001) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with estimated counts.
 
-    One pass over ``df``.  Each partition is summarised to at most ``k``
-    Misra-Gries counters, ``k + 1 >= 1 / max_error``; the counters are summed
+    One pass over ``df``.  Each partition keeps at most ``k`` Misra-Gries
+    counters and one batch, ``k + 1 >= 1 / max_error``; the counters are summed
     per key and reduced once more to ``k``.  Every estimate undercounts by
     at most N/(k+1) <= ``max_error`` * N, so every key with a true share of
     ``min_share`` or more is reported, and every reported key holds at least
@@ -75,7 +77,7 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, max_error: float =
             T.StructField("partition_rows", T.LongType()),
         ]
     )
-    summaries = df.select(key).mapInPandas(_misra_gries_partition(key, k), schema)
+    summaries = staged(df.select(key).mapInPandas(_misra_gries_partition(key, k), schema), "heavy-hitters")
     total = summaries.agg(F.sum("partition_rows").alias("n"))
     merged = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("counter").alias("counter"))
     # The (k+1)-th largest merged counter is subtracted from all (global merge step).

@@ -5,21 +5,23 @@ A landing file is appended whole or rejected whole (see
 decided in name order without a per-file loop).  Accepted lines are
 cleaned (white space, case, line feeds), their city and province mapped by
 the region dictionary, and created_at typed.  The address table is stored
-with one partition per landing file, so re-running a file replaces its own
-partition and never duplicates rows.
+with one partition per landing file.  A file that is delivered again is rejected,
+because its ids are stored; only a replayed micro-batch may write its own files
+once more.
 
 Two entry shapes share the same logic:
 
 * ``*_lines`` functions take the landing lines as a DataFrame carrying a
   ``file_name`` column (e.g. an already-landed table);
 * ``*_folder`` functions read ``customer_address_yyyyMMdd.csv`` files from a
-  landing folder and copy every processed file to an archive folder.
+  landing folder and move every processed file to an archive folder.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,18 +73,26 @@ def stored_addresses(store: TableStore) -> DataFrame:
     return store.read_batches(ADDRESS, ADDRESS_SCHEMA)
 
 
-def _stored_ids(store: TableStore, excluding: DataFrame) -> DataFrame | None:
-    """Ids stored by earlier runs, leaving out the files being (re)loaded now,
-    so a replayed file does not clash with itself."""
+def _stored_ids(store: TableStore, replayed: DataFrame | None) -> DataFrame | None:
+    """Ids stored by earlier runs.  Files of a replayed micro-batch are left
+    out, so that they don't clash with what its first attempt wrote."""
     if not store.exists(ADDRESS):
         return None
-    files = excluding.select(F.col("file_name").alias(BATCH_COLUMN)).distinct()
-    return stored_addresses(store).join(files, BATCH_COLUMN, "left_anti").select("id")
+    stored = stored_addresses(store)
+    if replayed is not None:
+        stored = stored.join(replayed.select(F.col("file_name").alias(BATCH_COLUMN)).distinct(), BATCH_COLUMN, "left_anti")
+    return stored.select("id")
 
 
-def ingest_lines(store: TableStore, lines: DataFrame, dictionary: RegionDictionary) -> FileDecisions:
+def ingest_lines(
+    store: TableStore, lines: DataFrame, dictionary: RegionDictionary, replayed: DataFrame | None = None
+) -> FileDecisions:
     """Decide every file of ``lines`` in name order, append the accepted
-    ones and quarantine the rejected ones with their reasons."""
+    ones and quarantine the rejected ones with their reasons.
+
+    ``replayed`` names the files (``file_name``) that an interrupted attempt of
+    this same run may have written already.
+    """
     checkpoint_root(lines.sparkSession)
     lines = lines.select(
         F.col("id").cast("bigint").alias("id"),
@@ -91,9 +101,16 @@ def ingest_lines(store: TableStore, lines: DataFrame, dictionary: RegionDictiona
         F.col("created_at").cast("string").alias("created_at"),
         "file_name",
     )
-    decisions = decide_files(lines, _stored_ids(store, lines))
+    lines = store.stage(lines, "landing-lines")
+    decisions = decide_files(lines, _stored_ids(store, replayed))
+    decisions = replace(
+        decisions, files=store.stage(decisions.files, "file-decisions"), reasons=store.stage(decisions.reasons, "file-reasons")
+    )
     accepted = standardise(decisions.accepted_lines, dictionary).withColumnRenamed("file_name", BATCH_COLUMN)
-    store.write_batches(ADDRESS, accepted, ADDRESS_SCHEMA)
+    if decisions.any_accepted():
+        store.write_batches(ADDRESS, accepted, ADDRESS_SCHEMA)
+    if decisions.reasons.isEmpty():
+        return decisions
     reasons = decisions.reasons.groupBy("file_name").agg(
         F.concat_ws(",", F.array_sort(F.collect_list("reason"))).alias("reasons")
     )
@@ -102,8 +119,6 @@ def ingest_lines(store: TableStore, lines: DataFrame, dictionary: RegionDictiona
         F.col("file_name").alias(BATCH_COLUMN),
     )
     store.write_batches(QUARANTINE, rejected, QUARANTINE_SCHEMA)
-    for r in decisions.files.collect() if log.isEnabledFor(logging.INFO) else []:
-        log.info("file %s: rows read %d, written %d", r.file_name, r.rows_read, r.rows_read if r.accepted else 0)
     return decisions
 
 
@@ -147,7 +162,7 @@ def ingest_folder(
     multiline: bool = True,
 ) -> FileDecisions:
     """Backfill every ``customer_address_*.csv`` of ``landing`` in name order
-    and copy each processed file into ``archive``."""
+    and move each processed file into ``archive``."""
     fs = FileSystem(spark)
     names = [n for n in fs.list_names(landing) if n.startswith("customer_address_") and n.endswith(".csv")]
     if not names:
@@ -155,7 +170,7 @@ def ingest_folder(
     lines = read_csv_text(spark, [f"{landing.rstrip('/')}/{n}" for n in names], multiline)
     decisions = ingest_lines(store, lines, dictionary)
     for n in names:
-        fs.copy(f"{landing.rstrip('/')}/{n}", f"{archive.rstrip('/')}/{n}")
+        fs.move(f"{landing.rstrip('/')}/{n}", f"{archive.rstrip('/')}/{n}")
     return decisions
 
 
@@ -178,7 +193,7 @@ def ingest_day_folder(
     lines = read_csv_text(spark, path, multiline)
     log.info("read %s: %d rows", path, typed.count())
     chosen = ingest_day_lines(store, lines, dictionary, run_date, fallback=True)
-    FileSystem(spark).copy(path, f"{archive.rstrip('/')}/{path.rsplit('/', 1)[-1]}")
+    FileSystem(spark).move(path, f"{archive.rstrip('/')}/{path.rsplit('/', 1)[-1]}")
     return chosen
 
 

@@ -231,6 +231,7 @@ def refresh_mart(
     when complete, so a failed merge keeps the old mart.  Repeated new keys
     reject the merge.
     """
+    new_rows = store.stage(new_rows, f"{name}-new")
     assert_unique_keys(new_rows, keys)
     if stored is None:
         stored = store.read(name) if store.exists(name) else new_rows.limit(0)
@@ -262,7 +263,7 @@ def refresh_months(
     With a store partitioned by periode, only the touched partitions are
     rewritten (dynamic partition overwrite of staged rows).
     """
-    new_rows = new_rows.join(periods, "periode", "left_semi")
+    new_rows = store.stage(new_rows.join(periods, "periode", "left_semi"), f"{name}-new")
     assert_unique_keys(new_rows, SALES_KEY)
     if stored is not None and not store.exists(name):
         store.replace(name, stored.select(*new_rows.columns), partition_by=["periode"])
@@ -273,6 +274,22 @@ def refresh_months(
     return store.read(name).select(*new_rows.columns)
 
 
+def partition_sizes(store: TableStore, marts: dict[str, DataFrame]) -> DataFrame:
+    """Store each mart with one partition per periode; rows and bytes of each.
+
+    Null and empty periods get partitions of their own: ``part`` spells them
+    apart, and ``periode`` itself stays in the files.
+    """
+    sizes = None
+    for name, mart in marts.items():
+        part = F.coalesce(F.concat(F.lit("p"), F.col("periode")), F.lit("none"))
+        store.replace(name, mart.withColumn("part", part).hint("rebalance", "part"), partition_by=["part"])
+        files = store.read(name).groupBy("periode", "_metadata.file_path").agg(F.count("*").alias("rows"), F.max("_metadata.file_size").alias("bytes"))
+        found = files.groupBy(F.lit(name).alias("table_name"), "periode").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+        sizes = found if sizes is None else sizes.unionByName(found)
+    return sizes
+
+
 # -- jobs over a folder of tables ----------------------------------------------
 def sales_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_monthly(Tables(spark, folder).sales_raw)
@@ -447,3 +464,9 @@ UNION ALL
 SELECT s.periode, s.class, s.model, s.total_sales FROM sales_monthly_stored s
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.periode = s.periode AND f.class = s.class AND f.model = s.model)
 """
+
+
+def mart_partition_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    marts = {"sales_monthly_stored": t.sales_monthly_stored, "service_yearly_stored": t.service_yearly_stored}
+    return partition_sizes(TableStore(spark, workspace(spark, "partition-sizes")), marts)

@@ -145,6 +145,25 @@ def address_history_intervals(lines: DataFrame) -> DataFrame:
     )
 
 
+def address_changes_per_customer(lines: DataFrame, dictionary: RegionDictionary) -> DataFrame:
+    """How often a customer's city or province changes between versions.
+
+    A version sent in several files counts once, as in the first file.  Mapped
+    names are compared with the last known one; unknown (null or empty) names
+    are no change.
+    """
+    first = latest_per_key(lines, ["customer_id", "id"], [F.col("file_name").asc(), F.col("city").asc(), F.col("province").asc()])
+    known = map_regions(first, dictionary).select("customer_id", "id", *(F.nullif(F.col(f), F.lit("")).alias(f) for f in ("city", "province")))
+    before = Window.partitionBy("customer_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    changed = {f"{f}_changed": F.coalesce(F.col(f) != F.last(f, ignorenulls=True).over(before), F.lit(False)) for f in ("city", "province")}
+    return known.withColumns(changed).groupBy("customer_id").agg(
+        F.count("*").alias("versions"),
+        F.count_if("city_changed").alias("city_changes"),
+        F.count_if("province_changed").alias("province_changes"),
+        F.count_if(F.col("city_changed") | F.col("province_changed")).alias("moves"),
+    )
+
+
 def customers_without_address(customers_raw: DataFrame, lines: DataFrame, after_sales_raw: DataFrame) -> DataFrame:
     """Known customers that never sent an address, with their ticket count."""
     ids = customers_raw.select(F.col("id").alias("customer_id")).distinct()
@@ -208,3 +227,8 @@ WITH ids AS (SELECT DISTINCT id AS customer_id FROM customers_raw
 t AS (SELECT customer_id, count(*) AS tickets FROM after_sales_raw GROUP BY 1)
 SELECT ids.customer_id, CAST(coalesce(tickets, 0) AS BIGINT) AS tickets FROM ids LEFT JOIN t USING (customer_id)
 """
+
+
+def address_changes_per_customer_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return address_changes_per_customer(t.customer_address, _dictionary(t))

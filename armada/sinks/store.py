@@ -3,10 +3,11 @@
 Parquet has no transactions, so every write goes to a fresh folder and is
 published afterwards:
 
-* a *versioned* table is ``<root>/<name>/v=<n>``; a version counts only once
-  its ``_COMMITTED`` marker exists, so a failed or half-written replace leaves
-  the previous version current.  Several tables can be written first and
-  committed together (:meth:`TableStore.replace_many`).
+* a *versioned* table is ``<root>/<name>/v=<n>`` with a marker that holds its
+  schema and names a commit.  A version counts only once the file
+  ``<root>/_commits/<commit>`` exists.  Creating that one file publishes all
+  tables of a commit together (:meth:`TableStore.replace_many`); a failure
+  before it leaves the previous versions current.
 * appends go into a partition of the current version (``batch=<key>``) with
   dynamic partition overwrite, so replaying the same batch rewrites the same
   partition instead of duplicating rows.
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from armada.fs import FileSystem
 
 COMMIT_MARKER = "_COMMITTED"
+COMMITS = "_commits"
 BATCH_COLUMN = "batch"
 
 
@@ -47,10 +49,15 @@ class TableStore:
         """Committed versions, oldest first."""
         out = []
         for d in self.fs.list_names(self.path(name), files=False, dirs=True):
-            if d.startswith("v=") and self.fs.exists(f"{self.path(name)}/{d}/{COMMIT_MARKER}"):
+            marker = self._marker(f"{self.path(name)}/{d}") if d.startswith("v=") else None
+            if marker and self.fs.exists(f"{self.root}/{COMMITS}/{marker['commit']}"):
                 out.append(int(d[2:]))
         return sorted(out)
 
+    def _marker(self, path: str) -> dict | None:
+        text = self.fs.read_text(f"{path}/{COMMIT_MARKER}")
+        return json.loads(text) if text else None
+
     def _next_version(self, name: str) -> int:
         taken = [
             int(d[2:])
@@ -77,9 +84,7 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"table {name} does not exist in {self.root}")
         if schema is None:
-            recorded = self.fs.read_text(f"{path}/{COMMIT_MARKER}")
-            if recorded:
-                schema = T.StructType.fromJson(json.loads(recorded))
+            schema = T.StructType.fromJson(self._marker(path)["schema"])
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -92,10 +97,13 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
 
-    def _commit(self, path: str, df: DataFrame) -> None:
-        """Publish a written folder; the marker records the table schema
+    def _commit(self, written: dict[str, DataFrame]) -> None:
+        """Publish written folders together.  Markers record the table schema
         (data columns first, partition columns last, as Spark reads them)."""
-        self.fs.write_text(f"{path}/{COMMIT_MARKER}", json.dumps(df.schema.jsonValue()))
+        commit = uuid.uuid4().hex
+        for path, df in written.items():
+            self.fs.write_text(f"{path}/{COMMIT_MARKER}", json.dumps({"commit": commit, "schema": df.schema.jsonValue()}))
+        self.fs.write_text(f"{self.root}/{COMMITS}/{commit}", commit)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version, then publish it.
@@ -116,8 +124,7 @@ class TableStore:
             parts = partition_by.get(name) or []
             self._write(df, path, parts)
             written[name] = (path, df.select(*[c for c in df.columns if c not in parts], *parts))
-        for path, df in written.values():
-            self._commit(path, df)
+        self._commit(dict(written.values()))
         return {name: path for name, (path, _) in written.items()}
 
     def create_if_absent(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> bool:
@@ -144,7 +151,6 @@ class TableStore:
             raise FileNotFoundError(f"table {name} does not exist in {self.root}")
         staged = self.stage(df, f"{name}-partitions")
         self._write(staged, path, [partition_col], mode="overwrite")
-        self._commit(path, staged.select(*[c for c in staged.columns if c != partition_col], partition_col))
 
     def write_batch(self, name: str, df: DataFrame, batch: str, schema: T.StructType) -> None:
         """Write one batch of an append-only table as partition ``batch``.
@@ -157,7 +163,6 @@ class TableStore:
         path = self.current_path(name)
         rows = df.select(*schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch))
         self._write(rows, path, [BATCH_COLUMN], mode="overwrite")
-        self._commit(path, rows)
 
     def write_batches(self, name: str, df: DataFrame, schema: T.StructType) -> None:
         """Write several batches at once; ``df`` carries the ``batch`` column.
@@ -168,11 +173,9 @@ class TableStore:
             self.create_if_absent(name, _with_batch(schema), [BATCH_COLUMN])
         path = self.current_path(name)
         rows = df.select(*schema.fieldNames(), BATCH_COLUMN)
-        # Range-partition on (batch, first column): each task writes into few
-        # batch folders, and a very large batch is still split over tasks.
-        rows = rows.repartitionByRange(BATCH_COLUMN, schema.fieldNames()[0])
+        # Each task writes into few batch folders; very large batches are split.
+        rows = rows.hint("rebalance", BATCH_COLUMN)
         self._write(rows, path, [BATCH_COLUMN], mode="overwrite")
-        self._commit(path, rows)
 
     def read_batches(self, name: str, schema: T.StructType) -> DataFrame:
         """All batches of an append-only table, with the ``batch`` column."""

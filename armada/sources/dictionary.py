@@ -3,21 +3,19 @@
 It holds ordered keyword lists: ``city`` and ``province`` (direction
 qualifiers), ``city_prefix`` and ``province_prefix`` (place names) and
 ``abbreviate_map`` (abbreviation -> full name, carried but not applied).
-It is configuration, not data: it is read once per job, checked against a
-size bound and compiled into regex literals.
+Each list is compiled into one regular expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A dictionary larger than this is refused: it is compiled into regex
-# literals held by every task.
-MAX_DICTIONARY_ENTRIES = 10_000
+KEYWORD_LISTS = ("city", "province", "city_prefix", "province_prefix")
 
 DICTIONARY_SCHEMA = T.StructType(
     [
@@ -31,13 +29,14 @@ DICTIONARY_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class RegionDictionary:
-    lists: dict[str, tuple[str, ...]] = field(default_factory=dict)
-    expansions: dict[str, str] = field(default_factory=dict)
+    """Keywords in order, or a column with their pattern, by list name."""
 
-    def prefixes(self, fld: str) -> tuple[str, ...]:
+    lists: Mapping[str, Sequence[str] | Column] = field(default_factory=dict)
+
+    def prefixes(self, fld: str) -> Sequence[str] | Column:
         return self.lists.get(f"{fld}_prefix", ())
 
-    def qualifiers(self, fld: str) -> tuple[str, ...]:
+    def qualifiers(self, fld: str) -> Sequence[str] | Column:
         return self.lists.get(fld, ())
 
 
@@ -59,25 +58,21 @@ def dictionary_lists(entries: DataFrame) -> DataFrame:
 
 
 def load_region_dictionary(entries: DataFrame) -> RegionDictionary:
-    """Read the dictionary rows (list_name, position, keyword, expansion)."""
-    rows = (
-        entries.select("list_name", "position", "keyword", "expansion")
+    """Compile the dictionary rows (list_name, position, keyword, expansion).
+
+    Spark builds one pattern per list, which expressions read as a scalar
+    subquery; no entry passes through the driver program.
+    """
+    literal = F.regexp_replace("keyword", r"(\p{Punct})", r"\\$1")
+    ordered = F.array_sort(F.collect_list(F.struct("position", "keyword", literal.alias("literal"))))
+    patterns = (
+        entries.select("list_name", "position", "keyword")
+        .where(F.col("keyword") != "")
         .distinct()
-        .limit(MAX_DICTIONARY_ENTRIES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_DICTIONARY_ENTRIES:
-        raise ValueError(f"region dictionary exceeds {MAX_DICTIONARY_ENTRIES} entries")
-    lists: dict[str, list[tuple[int, str]]] = {}
-    expansions: dict[str, str] = {}
-    for r in rows:
-        lists.setdefault(r["list_name"], []).append((r["position"], r["keyword"]))
-        if r["list_name"] == "abbreviate_map" and r["expansion"] is not None:
-            expansions[r["keyword"]] = r["expansion"]
-    return RegionDictionary(
-        lists={name: tuple(k for _, k in sorted(items)) for name, items in lists.items()},
-        expansions=expansions,
+        .groupBy("list_name")
+        .agg(F.concat(F.lit("("), F.array_join(ordered["literal"], "|"), F.lit(")")).alias("pattern"))
     )
+    return RegionDictionary({name: patterns.where(F.col("list_name") == name).select("pattern").scalar() for name in KEYWORD_LISTS})
 
 
 _JSON_SCHEMA = T.StructType(

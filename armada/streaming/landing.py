@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from armada.fs import FileSystem
 from armada.plans.ingest import ingest_lines
 from armada.sinks import BATCH_COLUMN, TableStore
 from armada.sources import RegionDictionary
@@ -37,9 +36,17 @@ LANDING_LOG = "landing_log"
 LOG_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("file_path", T.StringType())])
 
 
+#: Files are read however old they are when they arrive.
+ANY_AGE = "36500d"
+
+
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
-                   multiline: bool = True) -> DataFrame:
-    """Landing lines as a stream: explicit text schema, header checked by name."""
+                   multiline: bool = True, archive: str | None = None) -> DataFrame:
+    """Landing lines as a stream: explicit text schema, header checked by name.
+
+    With ``archive``, Spark moves a file there once its batch is committed and
+    the next one begins, so a replayed batch still finds its files.
+    """
     reader = (
         spark.readStream.schema(LANDING_TEXT_SCHEMA)
         .option("header", True)
@@ -50,7 +57,10 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
         .option("nullValue", NULL_SENTINEL)
         .option("mode", "FAILFAST")
         .option("pathGlobFilter", "customer_address_*.csv")
+        .option("maxFileAge", ANY_AGE)
     )
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(landing).select(
@@ -58,37 +68,30 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     )
 
 
-def ingest_batch(
-    store: TableStore,
-    dictionary: RegionDictionary,
-    archive: str | None,
-    after_append: Callable[[int], None] | None = None,
-):
-    """The ``foreachBatch`` function of the landing stream."""
+def ingest_batch(store: TableStore, dictionary: RegionDictionary, after_append: Callable[[int], None] | None = None):
+    """The ``foreachBatch`` function of the landing stream.
+
+    Files are logged with their batch before they are loaded.  A file logged by
+    another batch was delivered before and is skipped; one logged by this batch
+    means that the batch is replayed.  ``after_append`` runs only if a file was
+    accepted.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        files = batch.select("file_name", "file_path").distinct().persist()
+        batch = store.stage(batch, "micro-batch")
+        files = batch.select("file_name", "file_path").distinct()
+        replayed = None
         if store.exists(LANDING_LOG):
-            taken_before = store.read_batches(LANDING_LOG, LOG_SCHEMA).where(F.col(BATCH_COLUMN) != str(batch_id))
-            files = files.join(taken_before.select("file_name"), "file_name", "left_anti")
+            logged = store.read_batches(LANDING_LOG, LOG_SCHEMA).select("file_name", BATCH_COLUMN)
+            replayed = store.stage(logged.where(F.col(BATCH_COLUMN) == str(batch_id)), "replayed-files")
+            files = files.join(logged.where(F.col(BATCH_COLUMN) != str(batch_id)), "file_name", "left_anti")
+        files = store.stage(files, "new-files")
         if files.isEmpty():
             return
-        lines = batch.join(files.select("file_name"), "file_name", "left_semi").drop("file_path")
-        ingest_lines(store, lines, dictionary)
         store.write_batches(LANDING_LOG, files.withColumn(BATCH_COLUMN, F.lit(str(batch_id))), LOG_SCHEMA)
-        if archive:
-            fs = FileSystem(spark)
-            for r in files.collect():  # one row per file of this micro-batch
-                fs.copy(r.file_path, f"{archive.rstrip('/')}/{r.file_name}")
-        if after_append is not None:
+        lines = batch.join(files.select("file_name"), "file_name", "left_semi").drop("file_path")
+        decisions = ingest_lines(store, lines, dictionary, replayed)
+        if after_append is not None and decisions.any_accepted():
             after_append(batch_id)
 
     return process
@@ -108,9 +111,9 @@ def run_landing_stream(
     """Start the ingest stream.  Without ``processing_time`` it takes every
     available file (``availableNow``) and stops; returns the query."""
     writer = (
-        landing_stream(spark, landing, max_files_per_trigger)
+        landing_stream(spark, landing, max_files_per_trigger, archive=archive)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(ingest_batch(store, dictionary, archive, after_append))
+        .foreachBatch(ingest_batch(store, dictionary, after_append))
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()

@@ -19,16 +19,18 @@ from armada.functions import month_of, parse_grouped_int, price_class, service_p
 from armada.plans.marts import refresh_partitions
 from armada.session import run_timestamp, timestamp_literal
 from armada.sinks import TableStore
+from armada.streaming.landing import ANY_AGE
 
 SERVICE_COUNT_KEY = ["periode", "vin", "customer_id"]
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files ``<table>*.parquet`` of ``folder`` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """``<table>.parquet`` of ``folder``, one file or a folder of files, as a
+    stream; files of any age count."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{table}.parquet}}")
 
 
 def sales_totals(sales: DataFrame) -> DataFrame:
@@ -60,6 +62,7 @@ def run_sales_monthly_stream(spark: SparkSession, folder: str, store: TableStore
                              table: str = SALES_RAW.name, max_files_per_trigger: int | None = None,
                              processing_time: str | None = None, mart: str = SALES_MONTHLY.name):
     def sink(changed: DataFrame, batch_id: int) -> None:
+        changed = store.stage(changed, "changed-totals")
         rows = changed.withColumn("last_updated", timestamp_literal(run_timestamp()))
         refresh_partitions(store, mart, rows, list(SALES_MONTHLY.key))
 
@@ -71,6 +74,7 @@ def run_service_counts_stream(spark: SparkSession, folder: str, store: TableStor
                               table: str = AFTER_SALES_RAW.name, max_files_per_trigger: int | None = None,
                               processing_time: str | None = None, mart: str = "service_counts"):
     def sink(changed: DataFrame, batch_id: int) -> None:
+        changed = store.stage(changed, "changed-counts")
         rows = changed.withColumn("priority", service_priority(F.col("count_service")))
         refresh_partitions(store, mart, rows, SERVICE_COUNT_KEY)
 

@@ -109,13 +109,18 @@ def test_reasons_and_quarantine(spark, tmp_path):
     assert len(quarantined) == 4 and {r.batch for r in quarantined} == {"f2.csv"}
 
 
-def test_rerun_of_a_file_is_idempotent(spark, tmp_path):
-    data = [(1, 10, " jl a ", "x", "y", "2026-01-01 9:00:00", "customer_address_20260101.csv")]
+def test_file_delivered_again_is_rejected(spark, tmp_path):
+    name = "customer_address_20260101.csv"
+    first = [(1, 10, " jl a ", "x", "y", "2026-01-01 9:00:00", name), (2, 11, "b", None, None, None, name)]
     store = TableStore(spark, str(tmp_path / "store"))
-    for _ in range(2):
-        ingest.ingest_day_lines(store, _rows(spark, data), RegionDictionary(), "2026-01-01")
-    rows = ingest.stored_addresses(store).collect()
-    assert [(r.id, r.address) for r in rows] == [(1, "JL A")]
+    stored = lambda: sorted((r.id, r.address) for r in ingest.stored_addresses(store).collect())
+    ingest.ingest_day_lines(store, _rows(spark, first), RegionDictionary(), "2026-01-01")
+    again = _rows(spark, [(1, 10, "changed", None, None, None, name)])
+    with pytest.raises(ingest.RejectedFile):
+        ingest.ingest_day_lines(store, again, RegionDictionary(), "2026-01-01")
+    assert stored() == [(1, "JL A"), (2, "B")]
+    ingest.ingest_lines(store, _rows(spark, first), RegionDictionary(), replayed=again.select("file_name"))
+    assert stored() == [(1, "JL A"), (2, "B")]
 
 
 def test_daily_file_choice(spark):
@@ -154,4 +159,4 @@ def test_landing_folder_round_trip(spark, tmp_path):
         (3, None, None, None),
     ]
     assert (tmp_path / "archive" / "customer_address_20260315.csv").exists()
-    assert (landing / "customer_address_20260315.csv").exists()
+    assert not (landing / "customer_address_20260315.csv").exists()

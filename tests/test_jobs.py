@@ -103,21 +103,20 @@ def test_stream_marts_equal_batch_in_any_batch_size(spark, tmp_path, sf0001):
     parts = sales.randomSplit([1.0] * 4, seed=5)
     for i, part in enumerate(parts):
         part.coalesce(1).write.parquet(str(src / f"sales_raw_{i}.parquet"))
-        # one folder per part; the stream reads files of one folder
-    flat = tmp_path / "flat"
-    flat.mkdir()
+    flat = tmp_path / "flat" / "sales_raw.parquet"
+    flat.mkdir(parents=True)
     for i in range(4):
         d = src / f"sales_raw_{i}.parquet"
         f = next(p for p in os.listdir(d) if p.endswith(".parquet"))
         os.link(d / f, flat / f"sales_raw_{i}.parquet")
     store = TableStore(spark, str(tmp_path / "store"))
-    q = stream_marts.run_sales_monthly_stream(spark, str(flat), store, str(tmp_path / "ck"), max_files_per_trigger=1)
+    q = stream_marts.run_sales_monthly_stream(spark, str(flat.parent), store, str(tmp_path / "ck"), max_files_per_trigger=1)
     q.awaitTermination()
     got = {(r.periode, r["class"], r.model): r.total_sales for r in store.read(SALES_MONTHLY.name).collect()}
     want = {(r.periode, r["class"], r.model): r.total_sales for r in marts.sales_monthly(sales).collect()}
     assert got == want
     # A restart with no new file changes nothing.
-    stream_marts.run_sales_monthly_stream(spark, str(flat), store, str(tmp_path / "ck")).awaitTermination()
+    stream_marts.run_sales_monthly_stream(spark, str(flat.parent), store, str(tmp_path / "ck")).awaitTermination()
     again = {(r.periode, r["class"], r.model): r.total_sales for r in store.read(SALES_MONTHLY.name).collect()}
     assert again == want
 
