@@ -77,19 +77,22 @@ class LanguageModel:
         return names, scores
 
 
-def fit(sets: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Fit the one-versus-rest regressions on n-gram sets (rows of flags)."""
+def _unit_rows(bits: np.ndarray) -> np.ndarray:
+    sets = np.unpackbits(bits, axis=1).astype(np.float32)
+    return sets / np.sqrt(sets.sum(axis=1))[:, None]
+
+
+def fit(bits: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+    """Fit the one-versus-rest regressions on n-gram sets (rows of packed flags)."""
     languages = tuple(sorted(set(labels)))
-    sets = sets.astype(np.float32)
-    unit = sets / np.sqrt(sets.sum(axis=1))[:, None]
-    order = np.random.default_rng(5).permutation(len(unit))[:landmarks]
-    marks = unit[order]
+    marks = _unit_rows(bits[np.random.default_rng(5).permutation(len(bits))[:landmarks]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     solid = values > 1e-6 * values.max()
     to_features = vectors[:, solid] / np.sqrt(values[solid])
-    features = (unit @ marks.T) @ to_features
+    kernel = [_unit_rows(bits[at : at + SCORED_AT_ONCE]) @ marks.T for at in range(0, len(bits), SCORED_AT_ONCE)]
+    features = np.concatenate(kernel) @ to_features
     targets = np.array([[1.0 if y == language else 0.0 for language in languages] for y in labels])
-    normal = features.T @ features + ridge * len(unit) * np.eye(features.shape[1])
+    normal = features.T @ features + ridge * len(bits) * np.eye(features.shape[1])
     weights = marks.T @ (to_features @ np.linalg.solve(normal, features.T @ targets))
     return LanguageModel(languages, weights.astype(np.float32))
 
@@ -108,8 +111,8 @@ def learn_languages(documents: DataFrame, per_language: int = PER_LANGUAGE) -> L
     if not rows:
         return None
     rows.sort()
-    sets = np.array([np.unpackbits(np.frombuffer(r.bits, dtype=np.uint8)) for r in rows])
-    return fit(sets, [r.lang for r in rows])
+    bits = np.frombuffer(b"".join(r.bits for r in rows), dtype=np.uint8).reshape(len(rows), -1)
+    return fit(bits, [r.lang for r in rows])
 
 
 def with_language(documents: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
