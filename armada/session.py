@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 # Settings the jobs are tuned for.  AQE coalesces the small shuffles of the
 # marts, splits the skewed fleet-customer partitions in joins, and turns
 # sort-merge joins into broadcast joins only after measuring the real size.
+# Rows may hold texts or sets of a hundred kilobytes, so Arrow batches are short.
 RECOMMENDED_CONF = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
