@@ -35,7 +35,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Exponent on piece probabilities: 0 draws all paths alike, large values the best.
 SHARPNESS = 1.0
 SEED = 31
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 400_000
 SPACE = "▁"
 
 _WORD = re.compile(r" *[^ \n]+| +|\n")
