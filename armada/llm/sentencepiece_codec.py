@@ -7,9 +7,9 @@ are seeded by the row's key, so a rerun gives the same pieces.
 
 No piece holds a space after another character or a line feed beside one, so a
 text's lattice falls apart into words.  The distinct words of a batch of texts are
-summed, and all their occurrences drawn, as arrays.  Characters outside the vocabulary become byte pieces.  Decoding joins the
-pieces' bytes and gives the text back exactly; the SentencePiece library decodes
-the ids to the same text.
+summed, and all their occurrences drawn, as arrays.  Characters outside the
+vocabulary become byte pieces.  Decoding joins the pieces' bytes and gives the text
+back exactly; the SentencePiece library decodes the ids to the same text.
 """
 
 from __future__ import annotations
@@ -153,8 +153,9 @@ class SampledCodec:
         sums = np.full(len(codes) + 1, -np.inf)  # log sum of the paths up to and with a character
         sums[-1] = 0.0
         before = np.where(offset[starts] == 0, -1, starts - 1)
-        order = np.argsort(offset[starts], kind="stable")
-        cuts = np.searchsorted(offset[starts][order], np.arange(offset.max(initial=0) + 2))
+        column = offset[starts].astype(np.min_scalar_type(offset.max(initial=0)))  # short numbers sort faster
+        order = np.argsort(column, kind="stable")
+        cuts = np.searchsorted(column[order], np.arange(offset.max(initial=0) + 2))
         for a, b in zip(cuts[:-1], cuts[1:]):
             part = order[a:b]
             weights[part] += sums[before[part]]
@@ -188,7 +189,8 @@ class SampledCodec:
             stream = mix(np.repeat(np.array(seeds, dtype=np.uint64), counts) + (word - np.repeat(first[:-1], counts)).astype(np.uint64))
             while len(word):
                 stream = mix(stream + np.uint64(0x9E3779B97F4A7C15))
-                pick = np.searchsorted(bounds, node + (stream >> np.uint64(24)) * 2.0**-40, side="right")
+                # 28 random bits after a node number below 2**25 are exact: no draw rounds up to the next node.
+                pick = np.searchsorted(bounds, node + (stream >> np.uint64(36)) * 2.0**-28, side="right")
                 drawn.append((word, ids[pick]))
                 lengths[word] += 1
                 node = goes_on[pick]
