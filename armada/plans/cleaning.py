@@ -25,6 +25,7 @@ from armada.functions import (
     parse_datetime_text,
     parse_grouped_int,
 )
+from armada.operators import latest_per_key
 from armada.session import workspace
 from armada.sinks import TableStore
 from armada.sources import Tables
@@ -128,6 +129,41 @@ def clean_sales_quarantine(store: TableStore, sales: DataFrame | None = None) ->
     return store.read(SALES_RAW.name)
 
 
+def _added(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    """Distinct ``rows`` and those that table ``name`` holds already."""
+    return (rows.unionByName(store.read(name)) if store.exists(name) else rows).distinct()
+
+
+def current_sales(store: TableStore, sales: DataFrame | None = None) -> DataFrame:
+    """Rewrite ``sales_raw`` with one typed row per vehicle, its latest correction.
+
+    Ties on created_at go to the highest price, invoice date, customer id and
+    model.  Replaced versions are kept in ``sales_raw_history``; rows that lack a
+    value, can't be read or are too long go to ``sales_raw_quarantine`` as
+    delivered.  Running it on its own output changes nothing.
+    """
+    sales = _current_or(store, SALES_RAW.name, sales).select(*SALES_RAW.schema.fieldNames())
+    sales = sales.withColumns({c: F.col(c).cast("string") for c in ("price", "created_at")})
+    read = {"price": parse_grouped_int(F.col("price")), "created_at": parse_datetime_text(F.col("created_at"))}
+    valid = F.lit(True)
+    for c in SALES_RAW.required:
+        valid = valid & read.get(c, F.col(c)).isNotNull()
+    for c, most in SALES_RAW.max_length.items():
+        valid = valid & F.coalesce(F.length(c) <= most, F.lit(False))
+    typed = sales.where(valid).withColumns(read)
+    order = [F.col(c).desc() for c in ("created_at", "price", "invoice_date", "customer_id", "model")]
+    current = store.stage(latest_per_key(typed, ["vin"], order), "current-sales")
+    history, quarantine = f"{SALES_RAW.name}_history", f"{SALES_RAW.name}_quarantine"
+    store.replace_many(
+        {
+            SALES_RAW.name: current,
+            history: _added(store, history, typed.subtract(current)),
+            quarantine: _added(store, quarantine, sales.where(~valid).withColumn("rule", F.lit("invalid_row"))),
+        }
+    )
+    return store.read(SALES_RAW.name)
+
+
 def clean_customers(store: TableStore, customers: DataFrame | None = None) -> DataFrame | None:
     """Rewrite ``customers_raw`` with parsed birth dates (unreadable -> null)."""
     customers = _current_or(store, CUSTOMERS_RAW.name, customers)
@@ -186,6 +222,10 @@ def clean_sales_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     return out if out is not None else with_integer_prices(sales)
 
 
+def current_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    return current_sales(TableStore(spark, workspace(spark, "current-sales")), Tables(spark, folder).sales_raw)
+
+
 def clean_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     customers = Tables(spark, folder).customers_raw.select("id", "name", "dob", "created_at")
     store = TableStore(spark, workspace(spark, "clean-customers"))

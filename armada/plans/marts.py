@@ -290,6 +290,30 @@ def partition_sizes(store: TableStore, marts: dict[str, DataFrame]) -> DataFrame
     return sizes
 
 
+def refresh_changes(new_rows: DataFrame, stored: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """What an upsert of ``new_rows`` would do to ``stored``, counted by periode.
+
+    Keys are inserted, changed, unchanged or stale (stored only, which an upsert
+    keeps).  ``last_updated`` is not compared.  Both sides meet in one grouping.
+    """
+    values = [c for c in new_rows.columns if c not in (*keys, "last_updated")]
+    row = F.struct(*values)
+    both = new_rows.select(*keys, row.alias("new"), F.lit(None).alias("old")).unionByName(
+        stored.select(*keys, F.lit(None).alias("new"), row.alias("old"))
+    )
+    met = both.groupBy(*keys).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+    kept = F.col("new").isNotNull() & F.col("old").isNotNull()
+    return met.groupBy(F.lit(name).alias("table_name"), "periode").agg(
+        F.count_if(F.col("old").isNull()).alias("inserted"),
+        F.count_if(kept & ~same).alias("changed"),
+        F.count_if(kept & same).alias("unchanged"),
+        F.count_if(F.col("new").isNull()).alias("stale"),
+    )
+
+
 # -- jobs over a folder of tables ----------------------------------------------
 def sales_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_monthly(Tables(spark, folder).sales_raw)
@@ -470,3 +494,11 @@ def mart_partition_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     marts = {"sales_monthly_stored": t.sales_monthly_stored, "service_yearly_stored": t.service_yearly_stored}
     return partition_sizes(TableStore(spark, workspace(spark, "partition-sizes")), marts)
+
+
+def mart_refresh_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    yearly = customer_service_yearly(t.after_sales_raw, t.customers_raw, t.customer_address)
+    return refresh_changes(sales_monthly(t.sales_raw), t.sales_monthly_stored, SALES_KEY, "sales_monthly_stored").unionByName(
+        refresh_changes(yearly, t.service_yearly_stored, SERVICE_KEY, "service_yearly_stored")
+    )
