@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from armada.functions.dates import datetime_text_ok
 from armada.staging import staged
 
+FAULTLESS = "null_key = 0 and bad_value = 0 and repeated_key = 0 and prestored_key = 0"
 REASONS = ("bad_value", "null_key", "repeated_key", "stored_key")
 
 
@@ -71,6 +72,11 @@ def _file_checks(lines: DataFrame, stored_ids: DataFrame | None) -> DataFrame:
     return out
 
 
+def faultless_files(lines: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
+    """(file_name, rows_read) of files that only another new file could block."""
+    return _file_checks(lines, stored_ids).where(FAULTLESS).select("file_name", "rows_read")
+
+
 def _resolve_contested(membership: DataFrame) -> DataFrame:
     """Accept or reject files that share ids with other valid files.
 
@@ -119,11 +125,7 @@ def decide_files(lines: DataFrame, stored_ids: DataFrame | None = None) -> FileD
     """
     # Per-file and per-contested-id tables are small and read several times.
     checks = staged(_file_checks(lines, stored_ids), "file-checks")
-    intrinsic_ok = (
-        (F.col("null_key") == 0) & (F.col("bad_value") == 0)
-        & (F.col("repeated_key") == 0) & (F.col("prestored_key") == 0)
-    )
-    valid = checks.where(intrinsic_ok).select("file_name")
+    valid = checks.where(FAULTLESS).select("file_name")
     membership = lines.join(valid, "file_name", "left_semi").select("id", "file_name").distinct()
     contested_ids = membership.groupBy("id").count().where(F.col("count") > 1).select("id")
     contested = staged(membership.join(contested_ids, "id", "left_semi"), "contested-ids")

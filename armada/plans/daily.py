@@ -27,10 +27,10 @@ SALES_MART = SALES_MONTHLY.name
 SERVICE_MART = CUSTOMER_SERVICE_YEARLY.name
 
 
-def stored_latest_addresses(store: TableStore) -> DataFrame:
+def stored_latest_addresses(addresses: DataFrame) -> DataFrame:
     """(customer_id, address) of each customer's highest stored id; the
     stored text is already cleaned."""
-    return latest_per_key(stored_addresses(store).select("customer_id", "id", "address"), ["customer_id"],
+    return latest_per_key(addresses.select("customer_id", "id", "address"), ["customer_id"],
                           [F.col("id").desc()]).select("customer_id", "address")
 
 
@@ -48,7 +48,7 @@ def refresh_marts(
     run_ts = run_timestamp(run_ts)
     refresh_mart(store, SALES_MART, sales_monthly(sales_raw, run_ts), SALES_KEY,
                  stored=None if store.exists(SALES_MART) else stored_sales)
-    yearly = customer_service_yearly(after_sales_raw, customers_raw, stored_latest_addresses(store), run_ts,
+    yearly = customer_service_yearly(after_sales_raw, customers_raw, stored_latest_addresses(stored_addresses(store)), run_ts,
                                      addresses_are_latest=True)
     refresh_mart(store, SERVICE_MART, yearly, SERVICE_KEY,
                  stored=None if store.exists(SERVICE_MART) else stored_service)

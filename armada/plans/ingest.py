@@ -84,33 +84,20 @@ def _stored_ids(store: TableStore, replayed: DataFrame | None) -> DataFrame | No
     return stored.select("id")
 
 
-def ingest_lines(
-    store: TableStore, lines: DataFrame, dictionary: RegionDictionary, replayed: DataFrame | None = None
-) -> FileDecisions:
-    """Decide every file of ``lines`` in name order, append the accepted
-    ones and quarantine the rejected ones with their reasons.
+def judged_lines(
+    store: TableStore, lines: DataFrame, dictionary: RegionDictionary, stored_ids: DataFrame | None = None
+) -> tuple[FileDecisions, DataFrame, DataFrame]:
+    """Decide every file of ``lines`` in name order.
 
-    ``replayed`` names the files (``file_name``) that an interrupted attempt of
-    this same run may have written already.
+    Returns the decisions, the cleaned lines to append and the rejected lines
+    with their reasons, both with the file's name as ``batch``.
     """
-    checkpoint_root(lines.sparkSession)
-    lines = lines.select(
-        F.col("id").cast("bigint").alias("id"),
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        "address", "city", "province",
-        F.col("created_at").cast("string").alias("created_at"),
-        "file_name",
-    )
-    lines = store.stage(lines, "landing-lines")
-    decisions = decide_files(lines, _stored_ids(store, replayed))
+    lines = landing_lines(store, lines)
+    decisions = decide_files(lines, stored_ids)
     decisions = replace(
         decisions, files=store.stage(decisions.files, "file-decisions"), reasons=store.stage(decisions.reasons, "file-reasons")
     )
     accepted = standardise(decisions.accepted_lines, dictionary).withColumnRenamed("file_name", BATCH_COLUMN)
-    if decisions.any_accepted():
-        store.write_batches(ADDRESS, accepted, ADDRESS_SCHEMA)
-    if decisions.reasons.isEmpty():
-        return decisions
     reasons = decisions.reasons.groupBy("file_name").agg(
         F.concat_ws(",", F.array_sort(F.collect_list("reason"))).alias("reasons")
     )
@@ -118,7 +105,36 @@ def ingest_lines(
         *[F.col(c).cast("string").alias(c) for c in QUARANTINE_SCHEMA.fieldNames()],
         F.col("file_name").alias(BATCH_COLUMN),
     )
-    store.write_batches(QUARANTINE, rejected, QUARANTINE_SCHEMA)
+    return decisions, accepted, rejected
+
+
+def landing_lines(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Landing lines with typed ids, staged because they are read several times."""
+    checkpoint_root(lines.sparkSession)
+    lines = lines.select(
+        F.col("id").cast("bigint").alias("id"),
+        F.col("customer_id").cast("bigint").alias("customer_id"),
+        "address", "city", "province",
+        F.col("created_at").cast("string").alias("created_at"),
+        "file_name",
+    )
+    return store.stage(lines, "landing-lines")
+
+
+def ingest_lines(
+    store: TableStore, lines: DataFrame, dictionary: RegionDictionary, replayed: DataFrame | None = None
+) -> FileDecisions:
+    """Decide every file of ``lines`` in name order, append the accepted
+    ones and quarantine the rejected ones with their reasons.
+
+    ``replayed`` names the files (``file_name``) that an interrupted attempt of
+    this same run may have written already.
+    """
+    decisions, accepted, rejected = judged_lines(store, lines, dictionary, _stored_ids(store, replayed))
+    if decisions.any_accepted():
+        store.write_batches(ADDRESS, accepted, ADDRESS_SCHEMA)
+    if not decisions.reasons.isEmpty():
+        store.write_batches(QUARANTINE, rejected, QUARANTINE_SCHEMA)
     return decisions
 
 

@@ -25,7 +25,7 @@ from armada.sources import Tables
 log = logging.getLogger(__name__)
 
 SEED_CONTRACTS = (CUSTOMERS, SALES, AFTER_SALES)
-_BY_NAME = {c.name: c for c in SEED_CONTRACTS}
+BY_NAME = {c.name: c for c in SEED_CONTRACTS}
 
 
 class SeedRejected(ValueError):
@@ -103,25 +103,27 @@ def typed(raw: DataFrame, contract: TableContract) -> DataFrame:
 def seed_tables(store: TableStore, delivered: dict[str, DataFrame], raise_on_violation: bool = True) -> DataFrame:
     """Audit all three tables first; publish all of them only if none breaks
     its contract.  Returns the violations (checkpointed)."""
-    bound = {name: bind_by_name(delivered[name], _BY_NAME[name]) for name in _BY_NAME}
+    bound = {name: bind_by_name(delivered[name], BY_NAME[name]) for name in BY_NAME}
     violations = reduce(
-        lambda a, b: a.unionByName(b), [seed_violations(df, _BY_NAME[n]) for n, df in bound.items()]
+        lambda a, b: a.unionByName(b), [seed_violations(df, BY_NAME[n]) for n, df in bound.items()]
     ).checkpoint()
     if not violations.isEmpty():
         if raise_on_violation:
             raise SeedRejected(violations)
         return violations
-    store.replace_many({n: typed(df, _BY_NAME[n]) for n, df in bound.items()})
+    store.replace_many({n: typed(df, BY_NAME[n]) for n, df in bound.items()})
     for name in bound:
         log.info("table %s: %d rows", name, store.read(name).count())
     return violations
 
 
-def _row_failures(df: DataFrame, contract: TableContract) -> Column:
-    """First rule a distinct row breaks (null when it passes), given a
-    ``_key_rows`` column counting distinct rows per key."""
+def row_failures(contract: TableContract, key_rows: Column | None = None) -> Column:
+    """First rule that a row breaks (null when it passes).
+
+    Repeated keys count as a fault only if ``key_rows``, the number of distinct
+    rows with the row's key, is given."""
     after = _fixes(contract)
-    rules = [(F.col("_key_rows") > 1, "duplicate_key")]
+    rules = [] if key_rows is None else [(key_rows > 1, "duplicate_key")]
     for c in _required(contract):
         rules.append(((after[c] if c in after else F.col(c)).isNull(), "not_null"))
     for c, limit in contract.max_length.items():
@@ -141,13 +143,13 @@ def seed_tables_quarantine(store: TableStore, delivered: dict[str, DataFrame]) -
     both to quarantine.  Returns counts per table.
     """
     writes, counts = {}, []
-    for name, contract in _BY_NAME.items():
+    for name, contract in BY_NAME.items():
         raw = bind_by_name(delivered[name], contract)
         distinct = raw.groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
         with_keys = distinct.withColumn(
             "_key_rows", F.count("*").over(Window.partitionBy(*contract.key))
         )
-        judged = with_keys.withColumn("rule", _row_failures(with_keys, contract)).checkpoint()
+        judged = with_keys.withColumn("rule", row_failures(contract, F.col("_key_rows"))).checkpoint()
         writes[name] = typed(judged.where(F.col("rule").isNull()), contract)
         writes[f"{name}_quarantine"] = judged.where(F.col("rule").isNotNull()).drop("_key_rows", "_copies")
         counts.append(

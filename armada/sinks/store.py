@@ -6,8 +6,8 @@ published afterwards:
 * a *versioned* table is ``<root>/<name>/v=<n>`` with a marker that holds its
   schema and names a commit.  A version counts only once the file
   ``<root>/_commits/<commit>`` exists.  Creating that one file publishes all
-  tables of a commit together (:meth:`TableStore.replace_many`); a failure
-  before it leaves the previous versions current.
+  tables of a commit together (:meth:`TableStore.release`); a failure before
+  it leaves the previous versions current.
 * appends go into a partition of the current version (``batch=<key>``) with
   dynamic partition overwrite, so replaying the same batch rewrites the same
   partition instead of duplicating rows.
@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,14 +120,29 @@ class TableStore:
         """Write every table first, then commit them all; a failure while
         writing publishes none of them."""
         partition_by = partition_by or {}
+        with self.release() as write:
+            for name, df in tables.items():
+                write(name, df, partition_by.get(name))
+        return {name: self.current_path(name) for name in tables}
+
+    @contextmanager
+    def release(self) -> Iterator[Callable[..., DataFrame]]:
+        """Write tables that build on each other and publish them together.
+
+        Gives a function ``write(name, df, partition_by=None)`` that returns the
+        written rows.  Readers of the store see all tables once the block ends,
+        and none of them if it fails.
+        """
         written = {}
-        for name, df in tables.items():
-            path = self._version_path(name, self._next_version(name))
-            parts = partition_by.get(name) or []
+
+        def write(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+            path, parts = self._version_path(name, self._next_version(name)), partition_by or []
             self._write(df, path, parts)
-            written[name] = (path, df.select(*[c for c in df.columns if c not in parts], *parts))
-        self._commit(dict(written.values()))
-        return {name: path for name, (path, _) in written.items()}
+            written[path] = df.select(*[c for c in df.columns if c not in parts], *parts)
+            return self.spark.read.schema(written[path].schema).parquet(path)
+
+        yield write
+        self._commit(written)
 
     def create_if_absent(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> bool:
         """Create an empty typed table unless one exists; True when created."""
