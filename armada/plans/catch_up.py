@@ -74,7 +74,8 @@ def run_days(
 
     Returns one row per day: the file picked, the outcome (``loaded``,
     ``rejected`` or ``no_file``) and the rows written.  Loaded files are moved to
-    ``archive`` after their lines are stored; rejected ones stay.
+    ``archive`` after their lines are stored; rejected ones stay.  A file that was
+    stored but not moved when a run broke off is rejected by the next one.
     """
     fs = FileSystem(spark)
     landing, archive = landing.rstrip("/"), archive.rstrip("/")
