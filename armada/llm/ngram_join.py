@@ -194,19 +194,23 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     # What is left: pairs of groups that aren't in one component yet.
     components = components_of_links(links).withColumnRenamed("node", "same")
     placed = staged(marks.join(components, "same", "left").withColumn("component", F.coalesce("component", "same")), "placed-sets")
-    whole = placed.groupBy("group").agg(F.min("component").alias("component"), (F.min("component") != F.max("component")).alias("mixed"), F.count("*").alias("sets"))
-    open_ = held.join(whole, "group").join(placed.select("same", "parity", F.col("component").alias("_")).drop("_"), "same")
+    whole = placed.groupBy("group").agg(F.min("component").alias("component"), (F.min("component") != F.max("component")).alias("mixed"), F.count("*").alias("sets"), F.min("n").alias("size"))
+    open_ = held.join(whole.drop("size"), "group").join(placed.select("same", "parity", F.col("component").alias("_")).drop("_"), "same")
     home = placed.select(F.col("same").alias("_pivot"), F.col("component").alias("home"))
     open_ = staged(open_.join(home, F.col("pivot.same") == F.col("_pivot")).withColumn("away", F.col("mixed") | (F.col("component") != F.col("home"))).drop("_pivot", "pivot"), "open-groups")
     unsettled = open_.where("away").select("shingle").distinct()
     pairs = open_.where("away").alias("a").join(open_.join(unsettled, "shingle", "left_semi").alias("b"), "shingle").where(
         (F.col("a.mixed") | F.col("b.mixed") | (F.col("a.component") != F.col("b.component")))
-        & ((F.col("a.group") <= F.col("b.group")) | ~F.col("b.away"))
+        & ((F.col("a.group") < F.col("b.group")) | ~F.col("b.away"))
         & _positions_allow("a", "b", percent)
         & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
         & ((F.col("a.sets") > 1) | (F.col("b.sets") > 1) | _may_link("a", "b", percent))
     )
     pairs = pairs.select(F.col("a.group").alias("g"), F.col("b.group").alias("h")).distinct()
+    # A mixed group is also paired with itself, whatever other groups hold.  Sets of
+    # one size that differ share at most all shingles but one.
+    itself = whole.where(F.col("mixed") & ((F.col("size") - 1) * 100 >= (F.col("size") + 1) * percent))
+    pairs = pairs.union(itself.select("group", "group"))
     expanded = pairs.join(placed.alias("a"), F.col("a.group") == F.col("g")).join(placed.alias("b"), F.col("b.group") == F.col("h"))
     expanded = expanded.where((F.col("a.component") != F.col("b.component")) & _may_link("a", "b", percent))
     rest = expanded.select(F.least("a.same", "b.same").alias("a"), F.greatest("a.same", "b.same").alias("b")).distinct()

@@ -63,6 +63,19 @@ def test_matches_comparing_every_pair(spark):
     assert got == want
 
 
+def test_short_texts_edited_at_both_ends(spark):
+    """The middle text links two others that don't link with each other."""
+    rnd = random.Random(3)
+    texts = []
+    for family in range(120):
+        base = [f"f{family}w{i}" for i in range(rnd.randrange(13, 22))]
+        texts += [base, base[:-1] + ["last"], ["first"] + base[1:]]
+    rows = list(zip(rnd.sample(range(len(texts)), len(texts)), map(" ".join, texts)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(table).collect()}
+    assert got == expected(rows)
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(4, "one two three"), (4, "one two three"), (None, "one two three"), (2, "One two\nthree"), (None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
