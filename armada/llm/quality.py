@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from armada.llm.language_id import held_out
-from armada.llm.sampling import sample_of_ids, sampled_texts
+from armada.llm.sampling import sample_in_proportion, sampled_texts
 from armada.llm.shingles import word_hashes
 from armada.sources.tables import read_table
 
@@ -119,13 +119,17 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> Trees:
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, at_most: int = MAX_SAMPLE) -> Trees | None:
-    """Learn from labelled documents; None if there are none."""
+    """Learn from labelled documents; None if there are none.
+
+    The sample keeps the share of good documents, so that scores mean the same
+    for tables of every size.
+    """
 
     @F.pandas_udf(ArrayType(FloatType()))
     def measure(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: statistics(t).tolist(), na_action=None)
 
-    sample = sample_of_ids(labels, "quality", at_most, at_most)
+    sample = sample_in_proportion(labels, "quality", at_most)
     rows = sampled_texts(documents, sample).select("doc_id", "quality", measure("text").alias("numbers")).collect()
     if not rows:
         return None

@@ -23,10 +23,23 @@ def sample_of_ids(labelled: DataFrame, label: str, per_label: int, at_most: int,
     return ranked.where(F.col("_rank") <= per_label).orderBy("_rank", "_order").limit(at_most).select(doc_id, label)
 
 
+def sample_in_proportion(labelled: DataFrame, label: str, at_most: int, doc_id: str = "doc_id") -> DataFrame:
+    """At most ``at_most`` ids with their labels, in which every label keeps its share.
+
+    Nulls are left out and repeated rows count once.  The choice depends on a
+    hash of the id alone.  Rows are first thinned to about twice the ids wanted,
+    so that few reach the task that sorts them.
+    """
+    rows = labelled.select(doc_id, label).dropna().distinct().withColumn("_order", F.xxhash64(F.lit(29), F.col(doc_id)))
+    place = (F.col("_order") / 2.0**64 + 0.5) * F.col("_size")
+    thinned = rows.crossJoin(F.broadcast(rows.agg(F.count("*").alias("_size")))).where(place <= 2 * at_most + 50)
+    return thinned.orderBy("_order", doc_id, label).limit(at_most).select(doc_id, label)
+
+
 def sampled_texts(documents: DataFrame, sample: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """Texts of the sampled ids with their labels, one row for each.
 
-    The sample is broadcast: ``sample_of_ids`` bounds its rows.  Of several texts
+    The sample is broadcast: its rows are bounded.  Of several texts
     with one id the least is taken.
     """
     found = documents.select(doc_id, "text").join(F.broadcast(sample), doc_id)

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from armada.llm import language_id, quality
+from armada.llm.sampling import sample_in_proportion
 from armada.sources.tables import read_table
 
 
@@ -34,6 +35,15 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert len(tested) > 50 and right / len(tested) > 0.93
 
 
+def test_quality_keeps_the_share_of_labels_in_a_sample(spark):
+    documents = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("the same words").alias("text"))
+    labels = documents.select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
+    for at_most in (1500, 6000):
+        trees = quality.learn_quality(documents, labels, at_most)
+        assert abs(quality.with_quality(documents, trees).first().score - 0.8) < 0.04
+    assert sample_in_proportion(labels.union(labels), "quality", 1500).distinct().count() == 1500
+
+
 def test_quality_of_odd_texts(spark):
     texts = ["plain words in a line", "word " * 40, None, "", " ", "퟿🙂", "x" * 300_000]
     documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 9)], "doc_id long, text string")
