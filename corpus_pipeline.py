@@ -17,9 +17,15 @@ from armada.staging import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language, such as those without letters."""
+    """Drop documents without letters: they have no recognisable language.
+
+    This also holds if no document has a language to learn from.
+    """
     apply_recommended_conf(spark)
-    scored = language_id.with_language(docs.withColumn("_text", F.col("text")), language_id.learn_languages(docs), "_text")
+    model = language_id.learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    scored = language_id.with_language(docs.withColumn("_text", F.col("text")), model, "_text")
     return scored.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 

@@ -21,6 +21,12 @@ def test_stages_take_effect(spark, sf001):
     assert encoded.where("lossless").count() == counts[4]
 
 
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "some words", None), (2, "ещё слова", None), (3, "12 !?", None), (4, None, None), (5, "", None), (6, "1\n漢", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2, 6}
+
+
 def test_odd_and_empty_documents(spark):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     rows = [(1, "some words of a text", "en", "a", 20), (1, "some words of a text", "en", "a", 20), (None, "some words of a text", None, None, None), (3, None, "en", "a", 0), (4, "", None, "b", 0), (5, "etwas anderer Text", "de", "b", 18)]
