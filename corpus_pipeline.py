@@ -39,12 +39,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Keep the document with the smallest id of every near-duplicate group.
 
     Documents without an id go by a hash of their text; of repeated rows one stays.
+    Different texts with one id are documents of their own.
     """
     apply_recommended_conf(spark)
     keyed = docs.withColumns({"_digest": F.xxhash64("text"), "_key": F.coalesce("doc_id", F.xxhash64("text"))})
-    classes = ngram_join.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    copies = classes.where("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key", "_digest"]).select(*docs.columns)
+    row = F.xxhash64("_key", "_digest").alias("doc_id")
+    classes = ngram_join.near_duplicates(keyed.select(row, "text")).select("doc_id", "component_id").distinct()
+    named = keyed.select(row, "_key", "_digest").distinct().join(classes, "doc_id")
+    first = named.groupBy("component_id").agg(F.min(F.struct("_key", "_digest")).alias("_first")).select("_first.*")
+    return keyed.join(first, ["_key", "_digest"], "left_semi").dropDuplicates(["_key", "_digest"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

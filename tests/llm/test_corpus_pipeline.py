@@ -27,6 +27,15 @@ def test_documents_without_any_language_label_stay(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2, 6}
 
 
+def test_near_copies_go_by_row_not_by_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    copied, other = " ".join(words), " ".join(reversed(words))
+    rows = [(1, copied), (2, copied + " end"), (2, "a text of its own"), (3, other), (3, other + " end")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 2, 3]
+    assert {r.text for r in kept} >= {copied, "a text of its own"}
+
+
 def test_odd_and_empty_documents(spark):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     rows = [(1, "some words of a text", "en", "a", 20), (1, "some words of a text", "en", "a", 20), (None, "some words of a text", None, None, None), (3, None, "en", "a", 0), (4, "", None, "b", 0), (5, "etwas anderer Text", "de", "b", 18)]
