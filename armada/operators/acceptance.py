@@ -2,8 +2,8 @@
 
 Files are taken in binary order of their name.  A file is appended whole or
 rejected whole: it is rejected when an id or customer_id is null, an id
-occurs twice in it, a created_at is not a valid date-time, or one of its ids
-is already stored - by an earlier run or by an earlier file accepted in the
+occurs twice in it, a value does not fit its column or a line can't be read, or one of
+its ids is already stored - by an earlier run or by an earlier file accepted in the
 same run.
 
 The last rule makes acceptance sequential, but it only matters for ids that
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armada.functions.dates import datetime_text_ok
@@ -43,6 +43,18 @@ class FileDecisions:
         return not self.files.where("accepted").isEmpty()
 
 
+def line_faults(lines: DataFrame) -> dict[str, Column]:
+    """``null_key`` and ``bad_value`` of a line.
+
+    Lines read from files may carry ``id_text`` and ``customer_id_text``, the texts that
+    are no numbers, and ``record``, a line without the expected columns.
+    """
+    unread = {c: F.col(c).isNotNull() if c in lines.columns else F.lit(False) for c in ("id_text", "customer_id_text", "record")}
+    missing = (F.col("id").isNull() & ~unread["id_text"]) | (F.col("customer_id").isNull() & ~unread["customer_id_text"])
+    bad = ~datetime_text_ok(F.col("created_at")) | unread["id_text"] | unread["customer_id_text"] | unread["record"]
+    return {"null_key": missing & ~unread["record"], "bad_value": bad}
+
+
 def _file_checks(lines: DataFrame, stored_ids: DataFrame | None) -> DataFrame:
     """Per file: line count and the intrinsic violation counts."""
     per_id = (
@@ -56,8 +68,7 @@ def _file_checks(lines: DataFrame, stored_ids: DataFrame | None) -> DataFrame:
     )
     base = lines.groupBy("file_name").agg(
         F.count("*").alias("rows_read"),
-        F.count_if(F.col("id").isNull() | F.col("customer_id").isNull()).cast("bigint").alias("null_key"),
-        F.count_if(~datetime_text_ok(F.col("created_at"))).cast("bigint").alias("bad_value"),
+        *[F.count_if(fault).cast("bigint").alias(name) for name, fault in line_faults(lines).items()],
     )
     out = base.join(repeated, "file_name", "left").fillna(0, ["repeated_key"])
     if stored_ids is not None:

@@ -77,13 +77,13 @@ def unsold_serviced_vins(after_sales_raw: DataFrame, sales_raw: DataFrame) -> Da
 
 
 def unknown_customer_services(after_sales_raw: DataFrame, customers_raw: DataFrame) -> DataFrame:
-    """Tickets of customers missing from the customer table."""
+    """Tickets of customers missing from the customer table.
+
+    Tickets are counted per customer before the join, which then sees one row of each.
+    """
     ids = customers_raw.select(F.col("id").alias("customer_id"))
-    return (
-        after_sales_raw.join(ids, "customer_id", "left_anti")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("tickets"), F.countDistinct("vin").alias("vins"))
-    )
+    counted = after_sales_raw.groupBy("customer_id").agg(F.count("*").alias("tickets"), F.countDistinct("vin").alias("vins"))
+    return counted.join(ids, "customer_id", "left_anti")
 
 
 def late_rows(df: DataFrame, business_date: str, table_name: str, late_after_days: int = 7) -> DataFrame:

@@ -12,15 +12,16 @@ through the driver, as in any folder listing; all lines are written in one job.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armada.fs import FileSystem
 from armada.operators.acceptance import faultless_files
-from armada.plans.ingest import ADDRESS, ADDRESS_SCHEMA, landing_lines, standardise, stored_addresses
-from armada.sinks import BATCH_COLUMN, TableStore
-from armada.sources import RegionDictionary, daily_file_name, read_csv_text
+from armada.plans.ingest import ADDRESS, STORED_SCHEMA, archive_stored, landing_lines, read_landing_files, standardise, stored_addresses
+from armada.sinks import TableStore
+from armada.sources import RegionDictionary, daily_file_name
 
 RUNS_SCHEMA = "run_date date, file_name string, outcome string, rows_written bigint"
 
@@ -74,15 +75,16 @@ def run_days(
 
     Returns one row per day: the file picked, the outcome (``loaded``,
     ``rejected`` or ``no_file``) and the rows written.  Loaded files are moved to
-    ``archive`` after their lines are stored; rejected ones stay.  A file that was
-    stored but not moved when a run broke off is rejected by the next one.
+    ``archive`` after their lines are stored; rejected ones stay.  Files that were
+    stored but not moved when a run broke off are moved first.
     """
     fs = FileSystem(spark)
+    archive_stored(store, landing, archive)
     landing, archive = landing.rstrip("/"), archive.rstrip("/")
     names = [n for n in fs.list_names(landing) if n.endswith(".csv")]
     if not names:
         return spark.createDataFrame(plan_runs([], {}, {}, first, last), RUNS_SCHEMA)
-    lines = landing_lines(store, read_csv_text(spark, [f"{landing}/{n}" for n in names], multiline))
+    lines = landing_lines(store, read_landing_files(spark, landing, names, multiline))
     stored = stored_addresses(store).select("id") if store.exists(ADDRESS) else None
     valid = store.stage(faultless_files(lines, stored), "faultless-files")
     sharing: dict[str, set[str]] = {}
@@ -92,7 +94,8 @@ def run_days(
     loaded = [(name,) for _, name, outcome, _ in runs if outcome == "loaded"]
     if loaded:
         chosen = lines.join(spark.createDataFrame(loaded, "file_name string"), "file_name", "left_semi")
-        store.write_batches(ADDRESS, standardise(chosen, dictionary).withColumnRenamed("file_name", BATCH_COLUMN), ADDRESS_SCHEMA)
+        with store.release() as release:
+            release.append(ADDRESS, standardise(chosen, dictionary).select(*STORED_SCHEMA.fieldNames()), f"{first} to {last} {uuid.uuid4().hex}")
     for (name,) in loaded:
         fs.move(f"{landing}/{name}", f"{archive}/{name}")
     return spark.createDataFrame(runs, RUNS_SCHEMA)

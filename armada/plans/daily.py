@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armada.contracts import CUSTOMER_SERVICE_YEARLY, SALES_MONTHLY
-from armada.operators import latest_per_key
+from armada.operators import latest_per_key, upsert
+from armada.plans.address_changes import SERVICE_MART, WINNERS, apply_addresses, fill_service_mart
 from armada.plans.ingest import (
     DEFAULT_RUN_DATE,
     RejectedFile,
@@ -18,13 +19,12 @@ from armada.plans.ingest import (
     ingest_lines,
     stored_addresses,
 )
-from armada.plans.marts import SALES_KEY, SERVICE_KEY, customer_service_yearly, refresh_mart, sales_monthly
+from armada.plans.marts import SALES_KEY, SERVICE_KEY, customer_service_yearly, refresh_entered_sales, refresh_mart, sales_monthly
 from armada.session import run_timestamp, workspace
 from armada.sinks import TableStore
 from armada.sources import Tables, daily_file_name, load_region_dictionary
 
 SALES_MART = SALES_MONTHLY.name
-SERVICE_MART = CUSTOMER_SERVICE_YEARLY.name
 
 
 def stored_latest_addresses(addresses: DataFrame) -> DataFrame:
@@ -54,6 +54,21 @@ def refresh_marts(
                  stored=None if store.exists(SERVICE_MART) else stored_service)
 
 
+def refresh_after_batch(store: TableStore, t: Tables, run: str, run_ts: _dt.datetime | None = None) -> None:
+    """Refresh both marts after the address files of ``run`` were stored.
+
+    The first time both are computed in full.  From then on only the mart rows of
+    customers in the run change, and the months of sales entered meanwhile.
+    """
+    if store.exists(WINNERS):
+        apply_addresses(store, run, run_ts)
+        refresh_entered_sales(store, SALES_MART, t.sales_raw, run_ts)
+    else:
+        sales = sales_monthly(t.sales_raw, run_ts)
+        store.replace(SALES_MART, upsert(t.sales_monthly_stored.select(*sales.columns), sales, SALES_KEY), "periode")
+        fill_service_mart(store, t.after_sales_raw, t.customers_raw, t.service_yearly_stored, run_ts)
+
+
 def daily_run(store: TableStore, t: Tables, run_date=DEFAULT_RUN_DATE) -> bool:
     """Ingest the run date's file (exact name only) and refresh the marts.
     Returns False, with no mart touched, when the file is missing or rejected."""

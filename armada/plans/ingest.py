@@ -4,23 +4,24 @@ A landing file is appended whole or rejected whole (see
 :mod:`armada.operators.acceptance` for the rules and for how files are
 decided in name order without a per-file loop).  Accepted lines are
 cleaned (white space, case, line feeds), their city and province mapped by
-the region dictionary, and created_at typed.  The address table is stored
-with one partition per landing file.  A file that is delivered again is rejected,
-because its ids are stored; only a replayed micro-batch may write its own files
-once more.
+the region dictionary, and created_at typed.  The address table grows by one part
+for each run, published in one commit with the lines that the run rejected.  A file that
+is delivered again is rejected, because its ids are stored.
 
 Two entry shapes share the same logic:
 
 * ``*_lines`` functions take the landing lines as a DataFrame carrying a
   ``file_name`` column (e.g. an already-landed table);
 * ``*_folder`` functions read ``customer_address_yyyyMMdd.csv`` files from a
-  landing folder and move every processed file to an archive folder.
+  landing folder and move every processed file to an archive folder.  If a run broke off
+  between storing and moving, the next one moves what is stored first.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +33,27 @@ from armada.fs import FileSystem
 from armada.functions import clean_text, datetime_text_ok, map_region, parse_datetime_text
 from armada.operators.acceptance import FileDecisions, decide_files
 from armada.session import checkpoint_root, workspace
-from armada.sinks import BATCH_COLUMN, TableStore
-from armada.sources import RegionDictionary, Tables, daily_file_name, load_region_dictionary, read_csv_text
+from armada.sinks import TableStore
+from armada.sources import (
+    RegionDictionary,
+    Tables,
+    daily_file_name,
+    delivered_lines,
+    landing_options,
+    load_region_dictionary,
+    read_csv_text,
+    resolve_daily_file,
+)
 
 log = logging.getLogger(__name__)
 
 ADDRESS = ADDRESS_TABLE.name
 QUARANTINE = f"{ADDRESS}_quarantine"
+#: Columns of the address table; each stored row also names its landing file.
 ADDRESS_SCHEMA = ADDRESS_TABLE.schema
-QUARANTINE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ("id", "customer_id", "address", "city", "province", "created_at")]
-    + [T.StructField("reasons", T.StringType())]
-)
+STORED_SCHEMA = T.StructType([*ADDRESS_SCHEMA.fields, T.StructField("file_name", T.StringType())])
+#: Rejected lines as delivered.
+QUARANTINE_COLUMNS = ("id", "customer_id", "address", "city", "province", "created_at", "record", "reasons", "file_name")
 DEFAULT_RUN_DATE = _dt.date(2026, 3, 15)
 PREVIEW_FILE = "customer_address_20260315.csv"
 PREVIEW_ROWS = 3
@@ -70,18 +80,28 @@ def standardise(lines: DataFrame, dictionary: RegionDictionary) -> DataFrame:
 
 
 def stored_addresses(store: TableStore) -> DataFrame:
-    return store.read_batches(ADDRESS, ADDRESS_SCHEMA)
+    """The address table, with the file each row came from."""
+    return store.read_or_empty(ADDRESS, STORED_SCHEMA)
 
 
-def _stored_ids(store: TableStore, replayed: DataFrame | None) -> DataFrame | None:
-    """Ids stored by earlier runs.  Files of a replayed micro-batch are left
-    out, so that they don't clash with what its first attempt wrote."""
-    if not store.exists(ADDRESS):
-        return None
-    stored = stored_addresses(store)
-    if replayed is not None:
-        stored = stored.join(replayed.select(F.col("file_name").alias(BATCH_COLUMN)).distinct(), BATCH_COLUMN, "left_anti")
-    return stored.select("id")
+def landing_lines(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Landing lines with typed ids, staged because they are read several times.
+
+    Texts that are no numbers are kept in ``id_text`` and ``customer_id_text``.
+    """
+    checkpoint_root(lines.sparkSession)
+    number = {c: F.col(c).try_cast("bigint") for c in ("id", "customer_id")}
+    return store.stage(
+        lines.select(
+            *[n.alias(c) for c, n in number.items()],
+            *[F.when(n.isNull(), F.col(c).cast("string")).alias(f"{c}_text") for c, n in number.items()],
+            "address", "city", "province",
+            F.col("created_at").cast("string").alias("created_at"),
+            (F.col("record") if "record" in lines.columns else F.lit(None)).cast("string").alias("record"),
+            "file_name",
+        ),
+        "landing-lines",
+    )
 
 
 def judged_lines(
@@ -90,51 +110,42 @@ def judged_lines(
     """Decide every file of ``lines`` in name order.
 
     Returns the decisions, the cleaned lines to append and the rejected lines
-    with their reasons, both with the file's name as ``batch``.
+    with their reasons.
     """
     lines = landing_lines(store, lines)
     decisions = decide_files(lines, stored_ids)
     decisions = replace(
         decisions, files=store.stage(decisions.files, "file-decisions"), reasons=store.stage(decisions.reasons, "file-reasons")
     )
-    accepted = standardise(decisions.accepted_lines, dictionary).withColumnRenamed("file_name", BATCH_COLUMN)
+    accepted = standardise(decisions.accepted_lines, dictionary).select(*STORED_SCHEMA.fieldNames())
     reasons = decisions.reasons.groupBy("file_name").agg(
         F.concat_ws(",", F.array_sort(F.collect_list("reason"))).alias("reasons")
     )
-    rejected = lines.join(reasons, "file_name").select(
-        *[F.col(c).cast("string").alias(c) for c in QUARANTINE_SCHEMA.fieldNames()],
-        F.col("file_name").alias(BATCH_COLUMN),
-    )
+    as_delivered = {c: F.coalesce(F.col(f"{c}_text"), F.col(c).cast("string")) for c in ("id", "customer_id")}
+    rejected = lines.withColumns(as_delivered).join(reasons, "file_name").select(*QUARANTINE_COLUMNS)
     return decisions, accepted, rejected
 
 
-def landing_lines(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Landing lines with typed ids, staged because they are read several times."""
-    checkpoint_root(lines.sparkSession)
-    lines = lines.select(
-        F.col("id").cast("bigint").alias("id"),
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        "address", "city", "province",
-        F.col("created_at").cast("string").alias("created_at"),
-        "file_name",
-    )
-    return store.stage(lines, "landing-lines")
-
-
 def ingest_lines(
-    store: TableStore, lines: DataFrame, dictionary: RegionDictionary, replayed: DataFrame | None = None
+    store: TableStore, lines: DataFrame, dictionary: RegionDictionary, run: str | None = None,
+    also_append: dict[str, DataFrame] | None = None,
 ) -> FileDecisions:
     """Decide every file of ``lines`` in name order, append the accepted
     ones and quarantine the rejected ones with their reasons.
 
-    ``replayed`` names the files (``file_name``) that an interrupted attempt of
-    this same run may have written already.
+    All of it is published in one commit, with the rows of ``also_append`` by table.  A
+    ``run`` that is repeated replaces what its first attempt stored.
     """
-    decisions, accepted, rejected = judged_lines(store, lines, dictionary, _stored_ids(store, replayed))
-    if decisions.any_accepted():
-        store.write_batches(ADDRESS, accepted, ADDRESS_SCHEMA)
-    if not decisions.reasons.isEmpty():
-        store.write_batches(QUARANTINE, rejected, QUARANTINE_SCHEMA)
+    run = run or uuid.uuid4().hex
+    stored = store.read(ADDRESS, without=run).select("id") if store.exists(ADDRESS) else None
+    decisions, accepted, rejected = judged_lines(store, lines, dictionary, stored)
+    with store.release() as release:
+        for name, rows in (also_append or {}).items():
+            release.append(name, rows, run)
+        if decisions.any_accepted() or run in store.parts(ADDRESS):
+            release.append(ADDRESS, accepted, run)
+        if not decisions.reasons.isEmpty():
+            release.append(QUARANTINE, rejected, run)
     return decisions
 
 
@@ -169,6 +180,27 @@ def ingest_day_lines(
 
 
 # -- landing folders ------------------------------------------------------------
+def archive_stored(store: TableStore, landing: str, archive: str) -> None:
+    """Move files whose lines are stored, which an interrupted run left behind.
+
+    A file that the archive already holds was delivered again; it stays to be judged.
+    """
+    left = set(store.fs.list_names(landing)) - set(store.fs.list_names(archive))
+    if left and store.exists(ADDRESS):
+        named = store.spark.createDataFrame([(n,) for n in left], "file_name string")
+        for (name,) in named.join(stored_addresses(store), "file_name", "left_semi").collect():
+            store.fs.move(f"{landing.rstrip('/')}/{name}", f"{archive.rstrip('/')}/{name}")
+
+
+def read_landing_files(spark: SparkSession, landing: str, names: list[str], multiline: bool = True) -> DataFrame:
+    """Lines of the files ``names`` of a folder; a faulty file does not end the read.
+
+    The folder is listed once, which is faster than looking up every file.
+    """
+    rows = landing_options(spark.read, multiline).option("pathGlobFilter", "*.csv").csv(landing)
+    return delivered_lines(rows).where(F.col("file_name").isin(names))
+
+
 def ingest_folder(
     spark: SparkSession,
     landing: str,
@@ -180,11 +212,11 @@ def ingest_folder(
     """Backfill every ``customer_address_*.csv`` of ``landing`` in name order
     and move each processed file into ``archive``."""
     fs = FileSystem(spark)
+    archive_stored(store, landing, archive)
     names = [n for n in fs.list_names(landing) if n.startswith("customer_address_") and n.endswith(".csv")]
     if not names:
         raise FileNotFoundError(f"no landing files in {landing}")
-    lines = read_csv_text(spark, [f"{landing.rstrip('/')}/{n}" for n in names], multiline)
-    decisions = ingest_lines(store, lines, dictionary)
+    decisions = ingest_lines(store, read_landing_files(spark, landing, names, multiline), dictionary)
     for n in names:
         fs.move(f"{landing.rstrip('/')}/{n}", f"{archive.rstrip('/')}/{n}")
     return decisions
@@ -200,16 +232,12 @@ def ingest_day_folder(
     fallback: bool = True,
     multiline: bool = True,
 ) -> str:
-    """Daily job: resolve the run date's file (exact, else first by name),
-    typed read that fails on a bad value, append all or nothing, archive."""
-    from armada.sources import read_landing_csv, resolve_daily_file
-
+    """Daily job: resolve the run date's file (exact, else first by name), read it
+    by column name, append it all or nothing, archive it.  Returns its name."""
+    archive_stored(store, landing, archive)
     path = resolve_daily_file(spark, landing, run_date, fallback)
-    typed = read_landing_csv(spark, path, multiline)  # raises on a bad value
-    lines = read_csv_text(spark, path, multiline)
-    log.info("read %s: %d rows", path, typed.count())
-    chosen = ingest_day_lines(store, lines, dictionary, run_date, fallback=True)
-    FileSystem(spark).move(path, f"{archive.rstrip('/')}/{path.rsplit('/', 1)[-1]}")
+    chosen = ingest_day_lines(store, read_csv_text(spark, path, multiline), dictionary, run_date, fallback=True)
+    FileSystem(spark).move(path, f"{archive.rstrip('/')}/{chosen}")
     return chosen
 
 
@@ -266,11 +294,6 @@ def _backfill(spark: SparkSession, folder: str) -> tuple[TableStore, FileDecisio
     return store, ingest_lines(store, t.customer_address, load_region_dictionary(t.region_keywords))
 
 
-def ingest_addresses_all_days_job(spark: SparkSession, folder: str) -> DataFrame:
-    store, _ = _backfill(spark, folder)
-    return stored_addresses(store).drop(BATCH_COLUMN)
-
-
 def address_file_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     _, decisions = _backfill(spark, folder)
     return decisions.reasons
@@ -286,13 +309,6 @@ def landing_file_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_addresses_job(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    t = Tables(spark, folder)
-    store = _store(spark)
-    chosen = ingest_day_lines(store, t.customer_address, load_region_dictionary(t.region_keywords), run_date)
-    return stored_addresses(store).where(F.col(BATCH_COLUMN) == chosen).drop(BATCH_COLUMN)
-
-
 def read_landing_typed_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_landing_typed(Tables(spark, folder).customer_address)
 

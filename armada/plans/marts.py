@@ -26,7 +26,7 @@ from armada.functions import (
     service_priority,
     year_of,
 )
-from armada.operators import assert_unique_keys, latest_per_key, upsert
+from armada.operators import assert_unique_keys, hot_keys, latest_per_key, spread_join, upsert
 from armada.session import run_timestamp, timestamp_literal, workspace
 from armada.sinks import TableStore
 from armada.sources import Tables
@@ -155,6 +155,17 @@ def known_service_counts(after_sales_raw: DataFrame, customers_raw: DataFrame) -
     return service_counts(after_sales_raw).join(ids, "customer_id", "left_semi")
 
 
+def service_winners(after_sales_raw: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per (periode, vin): its tickets and the customer it goes to.
+
+    ``customers`` has one row per ``customer_id``, whose columns are added.  When several
+    of them serviced one vehicle in a year, the highest count wins, then the highest
+    customer_id.  Fleet operators hold many tickets, so their counts are spread over tasks.
+    """
+    known = spread_join(service_counts(after_sales_raw), customers, "customer_id", hot_keys(after_sales_raw, "customer_id"))
+    return latest_per_key(known, ["periode", "vin"], [F.col("count_service").desc(), F.col("customer_id").desc()])
+
+
 def customer_service_yearly(
     after_sales_raw: DataFrame,
     customers_raw: DataFrame,
@@ -164,29 +175,25 @@ def customer_service_yearly(
 ) -> DataFrame:
     """Yearly mart, one row per (periode, vin).
 
-    When several known customers serviced one vehicle in a year, the highest
-    count wins, then the highest customer_id.  The winner is picked before
-    names and addresses are attached, so those joins see one row per key.
+    Names and addresses meet first, with one row per customer, so that the
+    tickets are joined by customer only once.
     """
-    winners = latest_per_key(
-        known_service_counts(after_sales_raw, customers_raw),
-        ["periode", "vin"],
-        [F.col("count_service").desc(), F.col("customer_id").desc()],
-    )
     latest = addresses if addresses_are_latest else latest_addresses(addresses)
-    names = customer_names(customers_raw).withColumnRenamed("id", "customer_id")
-    return (
-        winners.join(names, "customer_id", "inner")
-        .join(latest, "customer_id", "left")
-        .select(
-            "periode",
-            "vin",
-            F.col("name").alias("customer_name"),
-            "address",
-            F.col("count_service").cast("int").alias("count_service"),
-            "priority",
-            timestamp_literal(run_timestamp(run_ts)).alias("last_updated"),
-        )
+    customers = customer_names(customers_raw).withColumnsRenamed({"id": "customer_id", "name": "customer_name"})
+    return yearly_mart_rows(service_winners(after_sales_raw, customers.join(latest, "customer_id", "left")), run_ts)
+
+
+def yearly_mart_rows(winners: DataFrame, run_ts: _dt.datetime | None = None, *extra: str) -> DataFrame:
+    """The mart's columns, and ``extra`` ones, stamped with one run time."""
+    return winners.select(
+        "periode",
+        "vin",
+        "customer_name",
+        "address",
+        F.col("count_service").cast("int").alias("count_service"),
+        "priority",
+        timestamp_literal(run_timestamp(run_ts)).alias("last_updated"),
+        *extra,
     )
 
 
@@ -248,11 +255,12 @@ def refresh_partitions(
     creates the mart."""
     assert_unique_keys(new_rows, keys)
     if not store.exists(name):
-        store.replace(name, new_rows, partition_by=[partition_col])
+        store.replace(name, new_rows, partition_col)
         return
     periods = new_rows.select(partition_col).distinct()
     current = store.read(name).select(*new_rows.columns).join(periods, partition_col, "left_semi")
-    store.overwrite_partitions(name, upsert(current, new_rows, keys), partition_col)
+    with store.release() as release:
+        release.replace_partitions(name, upsert(current, new_rows, keys), partition_col)
 
 
 def refresh_months(
@@ -260,20 +268,28 @@ def refresh_months(
 ) -> DataFrame:
     """Upsert the rows of the given months only; other months are not rewritten.
 
-    With a store partitioned by periode, only the touched partitions are
-    rewritten (dynamic partition overwrite of staged rows).
+    ``stored`` is the mart before the refresh if the store does not hold it yet.
     """
     new_rows = store.stage(new_rows.join(periods, "periode", "left_semi"), f"{name}-new")
     assert_unique_keys(new_rows, SALES_KEY)
-    if stored is not None and not store.exists(name):
-        store.replace(name, stored.select(*new_rows.columns), partition_by=["periode"])
-    current = store.read(name).select(*new_rows.columns)
-    touched = current.join(periods, "periode", "left_semi")
-    merged = upsert(touched, new_rows, SALES_KEY)
-    store.overwrite_partitions(name, merged, "periode")
+    with store.release() as release:
+        if store.exists(name):
+            current = store.read(name).select(*new_rows.columns)
+        else:
+            current = release.replace(name, stored.select(*new_rows.columns), "periode")
+        merged = upsert(current.join(periods, "periode", "left_semi"), new_rows, SALES_KEY)
+        release.replace_partitions(name, merged.select(*new_rows.columns), "periode")
     return store.read(name).select(*new_rows.columns)
 
 
+def refresh_entered_sales(store: TableStore, name: str, sales_raw: DataFrame, run_ts: _dt.datetime | None = None) -> None:
+    """Refresh the months of sales entered since the mart was last refreshed."""
+    since = store.read(name).agg(F.max("last_updated")).first()[0]
+    periods = store.stage(touched_periods(sales_raw, since), "touched-months")
+    if not periods.isEmpty():
+        refresh_months(store, name, sales_monthly(sales_raw, run_ts), periods)
+
+
 def partition_sizes(store: TableStore, marts: dict[str, DataFrame]) -> DataFrame:
     """Store each mart with one partition per periode; rows and bytes of each.
 
@@ -283,7 +299,7 @@ def partition_sizes(store: TableStore, marts: dict[str, DataFrame]) -> DataFrame
     sizes = None
     for name, mart in marts.items():
         part = F.coalesce(F.concat(F.lit("p"), F.col("periode")), F.lit("none"))
-        store.replace(name, mart.withColumn("part", part).hint("rebalance", "part"), partition_by=["part"])
+        store.replace(name, mart.withColumn("part", part), partition_by="part")
         files = store.read(name).groupBy("periode", "_metadata.file_path").agg(F.count("*").alias("rows"), F.max("_metadata.file_size").alias("bytes"))
         found = files.groupBy(F.lit(name).alias("table_name"), "periode").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
         sizes = found if sizes is None else sizes.unionByName(found)

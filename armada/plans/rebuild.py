@@ -8,7 +8,6 @@ readers see either the old warehouse or the new one.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +19,9 @@ from armada.plans.ingest import ADDRESS, QUARANTINE, judged_lines
 from armada.plans.marts import customer_service_yearly, sales_monthly
 from armada.plans.seeding import BY_NAME, bind_by_name, row_failures, typed
 from armada.session import run_timestamp, workspace
-from armada.sinks import BATCH_COLUMN, TableStore
+from armada.sinks import TableStore
 from armada.sources import RegionDictionary, Tables, load_region_dictionary
 
-log = logging.getLogger(__name__)
-
 # Which of several valid rows with one key is published: the greatest by these.
 PREFERENCE = {
     CUSTOMERS.name: ("created_at", "name", "dob"),
@@ -43,21 +40,19 @@ def rebuild_warehouse(
     _, accepted, rejected = judged_lines(store, landing_lines, dictionary)
     run_ts = run_timestamp()
     tables = {}
-    with store.release() as write:
+    with store.release() as release:
         for name, contract in BY_NAME.items():
             raw = bind_by_name(delivered[name], contract)
             judged = store.stage(raw.withColumn("rule", row_failures(contract)), f"{name}-judged")
-            write(f"{name}_quarantine", judged.where("rule is not null"))
+            release.replace(f"{name}_quarantine", judged.where("rule is not null"))
             order = [F.col(c).desc_nulls_last() for c in PREFERENCE[name]]
-            tables[name] = write(name, latest_per_key(typed(judged.where("rule is null"), contract), list(contract.key), order))
-            log.info("table %s: %d rows read, %d published", name, judged.count(), tables[name].count())
-        addresses = write(ADDRESS, accepted.hint("rebalance", BATCH_COLUMN), [BATCH_COLUMN])
-        write(QUARANTINE, rejected.hint("rebalance", BATCH_COLUMN), [BATCH_COLUMN])
-        log.info("table %s: %d rows published", ADDRESS, addresses.count())
-        write(SALES_MONTHLY.name, sales_monthly(tables[SALES.name], run_ts))
+            tables[name] = release.replace(name, latest_per_key(typed(judged.where("rule is null"), contract), list(contract.key), order))
+        addresses = release.replace(ADDRESS, accepted)
+        release.replace(QUARANTINE, rejected)
+        release.replace(SALES_MONTHLY.name, sales_monthly(tables[SALES.name], run_ts))
         latest = stored_latest_addresses(addresses)
         yearly = customer_service_yearly(tables[AFTER_SALES.name], tables[CUSTOMERS.name], latest, run_ts, addresses_are_latest=True)
-        write(CUSTOMER_SERVICE_YEARLY.name, yearly)
+        release.replace(CUSTOMER_SERVICE_YEARLY.name, yearly)
     return store.read(CUSTOMER_SERVICE_YEARLY.name)
 
 

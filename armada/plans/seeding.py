@@ -10,7 +10,6 @@ the rest.
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,8 +21,6 @@ from armada.session import workspace
 from armada.sinks import TableStore
 from armada.sources import Tables
 
-log = logging.getLogger(__name__)
-
 SEED_CONTRACTS = (CUSTOMERS, SALES, AFTER_SALES)
 BY_NAME = {c.name: c for c in SEED_CONTRACTS}
 
@@ -112,8 +109,6 @@ def seed_tables(store: TableStore, delivered: dict[str, DataFrame], raise_on_vio
             raise SeedRejected(violations)
         return violations
     store.replace_many({n: typed(df, BY_NAME[n]) for n, df in bound.items()})
-    for name in bound:
-        log.info("table %s: %d rows", name, store.read(name).count())
     return violations
 
 

@@ -1,5 +1,5 @@
 """Writers: the versioned Parquet table store."""
 
-from armada.sinks.store import BATCH_COLUMN, TableStore
+from armada.sinks.store import Release, TableStore
 
-__all__ = ["BATCH_COLUMN", "TableStore"]
+__all__ = ["Release", "TableStore"]

@@ -2,8 +2,11 @@
 
 * :func:`daily_file_name` / :func:`resolve_daily_file` - the file a daily run
   loads: the exact dated file, else the first ``*.csv`` by name.
+* :func:`wait_for_file` - wait for a file up to a deadline.
 * :func:`read_landing_csv` - typed read by column name that fails on a value
   that does not fit its type.
+* :func:`landing_options` / :func:`delivered_lines` - many files at once, in a batch or
+  a stream, where a faulty file must not end the read.
 * :func:`read_csv_folder` - every CSV of a folder as a table named after the
   file (the seed load).
 """
@@ -11,6 +14,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +26,9 @@ from armada.functions.dates import datetime_text_ok, parse_datetime_text
 
 LANDING_PREFIX = "customer_address_"
 LANDING_COLUMNS = ("id", "customer_id", "address", "city", "province", "created_at")
-LANDING_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LANDING_COLUMNS])
+#: Holds the text of a line that can't be split into the columns.
+RECORD = "record"
+LANDING_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in (*LANDING_COLUMNS, RECORD)])
 
 
 # A bare empty field reads as null and a quoted empty field ("") as the empty
@@ -34,6 +41,32 @@ class BadLandingFile(ValueError):
     """A landing file holds a value that does not fit its column type."""
 
 
+class FileNotDelivered(TimeoutError):
+    """A file did not arrive before its deadline."""
+
+
+def wait_for_file(
+    arrived: Callable[[], bool],
+    name: str,
+    poll: _dt.timedelta = _dt.timedelta(minutes=1),
+    timeout: _dt.timedelta = _dt.timedelta(hours=6),
+    sleep: Callable[[float], None] = time.sleep,
+) -> _dt.timedelta:
+    """Look for a file every ``poll`` until it is there; returns the time waited.
+
+    A file found exactly at the deadline is in time.  After that
+    :class:`FileNotDelivered` names the file.
+    """
+    waited = _dt.timedelta()
+    while not arrived():
+        if waited >= timeout:
+            raise FileNotDelivered(f"{name} did not arrive within {timeout}")
+        step = min(poll, timeout - waited)
+        sleep(step.total_seconds())
+        waited += step
+    return waited
+
+
 def daily_file_name(run_date: _dt.date | str) -> str:
     if isinstance(run_date, str):
         run_date = _dt.date.fromisoformat(run_date)
@@ -72,6 +105,36 @@ def _csv_reader(spark: SparkSession, multiline: bool):
     )
 
 
+def landing_options(reader, multiline: bool = True):
+    """Set up a batch or stream reader for landing files of any quality.
+
+    Every line is read as text, header lines included.  A line that does not have the
+    six columns fills ``record``, so one broken file can't end the read of the others.
+    """
+    return (
+        reader.schema(LANDING_TEXT_SCHEMA)
+        .option("header", False)
+        .option("multiLine", multiline)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", NULL_SENTINEL)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", RECORD)
+    )
+
+
+def delivered_lines(rows: DataFrame) -> DataFrame:
+    """Lines read with :func:`landing_options`, without headers and with their ``file_name``.
+
+    A header that names other columns, or in another order, stays: as a line
+    with text for an id it makes the file a faulty one.
+    """
+    header = F.lit(True)
+    for c in LANDING_COLUMNS:
+        header = header & F.lower(F.trim(c)).eqNullSafe(c)
+    return rows.select("*", F.col("_metadata.file_name").alias("file_name")).where(~header)
+
+
 def read_csv_text(spark: SparkSession, paths: str | list[str], multiline: bool = True) -> DataFrame:
     """All columns as text, named by the (lower-cased) header, plus ``file_name``.
 

@@ -105,8 +105,8 @@ def test_reasons_and_quarantine(spark, tmp_path):
     assert reasons == {("f2.csv", "bad_value"): 1, ("f2.csv", "null_key"): 1, ("f2.csv", "repeated_key"): 2,
                        ("f2.csv", "stored_key"): 1}
     assert sorted(r.id for r in ingest.stored_addresses(store).collect()) == [1]
-    quarantined = store.read_batches(ingest.QUARANTINE, ingest.QUARANTINE_SCHEMA).collect()
-    assert len(quarantined) == 4 and {r.batch for r in quarantined} == {"f2.csv"}
+    quarantined = store.read(ingest.QUARANTINE).collect()
+    assert len(quarantined) == 4 and {r.file_name for r in quarantined} == {"f2.csv"}
 
 
 def test_file_delivered_again_is_rejected(spark, tmp_path):
@@ -119,8 +119,15 @@ def test_file_delivered_again_is_rejected(spark, tmp_path):
     with pytest.raises(ingest.RejectedFile):
         ingest.ingest_day_lines(store, again, RegionDictionary(), "2026-01-01")
     assert stored() == [(1, "JL A"), (2, "B")]
-    ingest.ingest_lines(store, _rows(spark, first), RegionDictionary(), replayed=again.select("file_name"))
-    assert stored() == [(1, "JL A"), (2, "B")]
+
+
+def test_repeated_run_is_stored_once(spark, tmp_path):
+    rows = _rows(spark, [(1, 10, "a", None, None, None, "f1.csv"), (2, 10, "b", None, None, None, "f2.csv"), (2, 10, "b", None, None, None, "f2.csv")])
+    store = TableStore(spark, str(tmp_path / "store"))
+    for _ in range(2):
+        ingest.ingest_lines(store, rows, RegionDictionary(), run="monday")
+        assert [r.id for r in ingest.stored_addresses(store).collect()] == [1]
+        assert store.read(ingest.QUARANTINE).count() == 2
 
 
 def test_daily_file_choice(spark):
