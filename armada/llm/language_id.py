@@ -8,19 +8,21 @@ features of a few landmark texts, and one ridge regression per language is
 fitted on them.  As the kernel is a scalar product, landmarks and regression
 weights fold into one matrix, and a batch of texts is scored by one product.
 
-Texts are read whole.  Only the fit is bounded: ``per_language`` sampled texts
+Texts are read whole.  A long text would hold most n-grams of any language, so it is
+scored in pieces that cover all of it, and the mean of their scores counts.  Only the fit is bounded: ``per_language`` sampled texts
 of each language and ``MAX_SAMPLE`` in all.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armada.llm.sampling import sample_of_ids, sampled_texts
@@ -28,6 +30,7 @@ from armada.sources.tables import read_table
 
 SLOTS = 1 << 15
 LONGEST = 4
+PIECE_CHARS = 4_000
 PER_LANGUAGE = 400
 MAX_SAMPLE = 8_000
 LANDMARKS = 240
@@ -56,6 +59,13 @@ def ngram_slots(text: str | None) -> np.ndarray | None:
     return flags
 
 
+def pieces(text: str | None) -> Iterator[str]:
+    """Parts of about equal length, at most PIECE_CHARS, that share no n-gram and miss none."""
+    text = text or ""
+    size = -(-len(text) // max(1, -(-len(text) // PIECE_CHARS))) or 1
+    return (text[at : at + size + LONGEST - 1] for at in range(0, len(text), size))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages and, for every n-gram slot, its weight for each of them."""
@@ -64,17 +74,17 @@ class LanguageModel:
     weights: np.ndarray
 
     def score(self, texts: Iterator[str | None]) -> tuple[list[str], list[float]]:
-        names, scores = [], []
-        rows = [ngram_slots(t) for t in texts]
-        for at in range(0, len(rows), SCORED_AT_ONCE):
-            part = rows[at : at + SCORED_AT_ONCE]
-            sets = np.array([np.zeros(SLOTS, dtype=bool) if r is None else r for r in part], dtype=np.float32)
-            values = sets @ self.weights / np.sqrt(np.maximum(sets.sum(axis=1), 1))[:, None]
-            best = values.argmax(axis=1)
-            for row, language, value in zip(part, best, values.max(axis=1)):
-                names.append(UNDETERMINED if row is None else self.languages[language])
-                scores.append(0.0 if row is None else float(min(1.0, max(0.0, value))))
-        return names, scores
+        """Best language and its score for every text; UNDETERMINED without any letter."""
+        texts = list(texts)
+        total, scored = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        found = ((at, flags) for at, text in enumerate(texts) for piece in pieces(text) if (flags := ngram_slots(piece)) is not None)
+        while part := list(itertools.islice(found, SCORED_AT_ONCE)):
+            owners, sets = np.array([at for at, _ in part]), np.array([flags for _, flags in part], dtype=np.float32)
+            np.add.at(total, owners, sets @ self.weights / np.sqrt(sets.sum(axis=1))[:, None])
+            np.add.at(scored, owners, 1)
+        best = total.argmax(axis=1)
+        scores = np.clip(total.max(axis=1) / np.maximum(scored, 1), 0, 1)
+        return [self.languages[b] if n else UNDETERMINED for b, n in zip(best, scored)], (scores * (scored > 0)).tolist()
 
 
 def _unit_rows(bits: np.ndarray) -> np.ndarray:
@@ -102,7 +112,7 @@ def learn_languages(documents: DataFrame, per_language: int = PER_LANGUAGE) -> L
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(lang.as_py(), ngram_slots(text.as_py())) for lang, text in zip(batch["lang"], batch["text"])]
+            found = [(lang.as_py(), ngram_slots(piece)) for lang, text in zip(batch["lang"], batch["text"]) for piece in pieces(text.as_py())]
             found = [(lang, np.packbits(flags).tobytes()) for lang, flags in found if flags is not None]
             yield pa.RecordBatch.from_pydict({"lang": pa.array([x for x, _ in found], pa.string()), "bits": pa.array([x for _, x in found], pa.binary())})
 
@@ -115,14 +125,14 @@ def learn_languages(documents: DataFrame, per_language: int = PER_LANGUAGE) -> L
     return fit(bits, [r.lang for r in rows])
 
 
-def with_language(documents: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every row.
+def language_of(text: Column, model: LanguageModel | None) -> Column:
+    """``lang_pred`` and ``score`` (0 to 1) of a text, as a struct.
 
     Texts that are null or have no letter are ``und`` with score 0, and so is
     every text if there was nothing to learn from.
     """
     if model is None:
-        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -130,7 +140,12 @@ def with_language(documents: DataFrame, model: LanguageModel | None, text: str =
             names, scores = model.score(texts)
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    found = documents.withColumn("_found", predict(F.col(text)))
+    return predict(text)
+
+
+def with_language(documents: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to every row; see :func:`language_of`."""
+    found = documents.withColumn("_found", language_of(F.col(text), model))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 

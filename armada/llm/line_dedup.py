@@ -4,8 +4,10 @@ Lines are compared by key: white space stripped at both ends, A-Z lower-cased.
 A key of at least ``min_chars`` characters found in at least ``min_documents``
 documents loses all its lines except in the document with the largest id.
 
-Only 128-bit line hashes and ids are shuffled to count documents.  What each
-document must drop then meets its text in one join on the id.
+Only 128-bit line hashes and ids are shuffled to count documents.  A line may stand in
+most documents, so its documents are counted by many tasks, and what they must drop
+is found by a join that deals out the most common lines.  The lines to drop
+then meet the texts in one join on the id.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from armada.operators.hot_keys import HOT_SHARE, spread_join
 from armada.sources.tables import read_table
 from armada.staging import staged
 
@@ -49,22 +52,25 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documen
 
     held = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     held = staged(held.mapInArrow(hashes, "line binary, doc_id long"), "line-hashes")
-    counted = held.groupBy("line").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
-    frequent = counted.where(F.col("n") >= min_documents).select("line", "keeper")
-    dropped = held.join(frequent, "line").where("doc_id <> keeper")
+    counted = held.distinct().groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
+    frequent = staged(counted.where(F.col("n") >= min_documents), "frequent-lines")
+    hot = frequent.where(F.col("n") > held.agg(F.count("*")).scalar() * HOT_SHARE).select("line")
+    dropped = spread_join(held, frequent.drop("n"), "line", hot).where("doc_id <> keeper")
     return dropped.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``documents`` without repeated lines, plus ``n_lines`` and ``n_dropped``.
+def drop_repeated_lines(
+    documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, counts: tuple[str, str] = ("n_lines", "n_dropped")
+) -> DataFrame:
+    """``documents`` without repeated lines, plus the number of lines and of dropped ones.
 
     The remaining lines keep their order.  Null text is one empty line and stays
     null.  Rows without ``doc_id`` are neither counted nor changed; rows that
     share an id count as one document.  Other columns pass through; columns named
-    like the two counts are replaced.
+    like the two ``counts`` are replaced.
     """
-    documents = documents.drop("n_lines", "n_dropped")
-    schema = StructType([*documents.schema.fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+    documents = documents.drop(*counts)
+    schema = StructType([*documents.schema.fields, *(StructField(name, LongType()) for name in counts)])
     drops = repeated_lines(documents, min_chars, min_documents).withColumnsRenamed({"doc_id": "_id", "lines": "_lines"})
     at = documents.columns.index("text")
 

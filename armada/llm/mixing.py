@@ -121,12 +121,11 @@ def mix_documents(documents: DataFrame, weights: DataFrame | None = None, seed:
 
     Columns stay as they are.  Without ``weights`` the cycled ones hold.
     """
-    columns = documents.columns
-    sized = measured(documents, seed)
+    sized = measured(documents.select(F.struct("*").alias("_row"), "doc_id", "text", "source"), seed)
     narrow = staged(sized.select("source", "_size", "_draw", "_slice"), "mixture-documents")
     plan = plan_mixture(narrow, weights if weights is not None else cycled_weights(narrow))
     taken = with_repetitions(sized, plan.drop("source_size", "target")).where("repetitions > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "repetitions"))).select(*columns)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "repetitions"))).select("_row.*")
 
 
 def mixture_report(spark: SparkSession, folder: str) -> DataFrame:

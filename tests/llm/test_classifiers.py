@@ -1,5 +1,6 @@
 """Held-out accuracy of both classifiers, and their odd inputs."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from armada.llm import language_id, quality
@@ -27,6 +28,17 @@ def test_language_of_odd_texts(spark, sf001):
     assert language_id.learn_languages(read_table(spark, sf001, "documents").limit(0)) is None
 
 
+def test_language_of_long_texts(spark, sf001):
+    documents = read_table(spark, sf001, "documents")
+    model = language_id.learn_languages(documents)
+    whole = documents.where("lang is not null and text is not null").groupBy("lang").agg(F.array_join(F.collect_list("text"), "\n").alias("text"))
+    texts = {r.lang: (r.text * (1 + 200_000 // len(r.text)))[:200_000] for r in whole.collect()}
+    names, scores = model.score(texts.values())
+    assert names == list(texts) and len(set(scores)) == len(scores) and min(scores) > 0.5
+    letters = "".join(map(chr, np.random.default_rng(1).integers(0x4E00, 0x9FA5, 200_000)))
+    assert model.score([letters])[1][0] < min(scores) / 2
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     scored = quality.quality_report(spark, sf001)
     assert scored.count() == read_table(spark, sf001, "documents").count()

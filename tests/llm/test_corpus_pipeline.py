@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, one after the other."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from armada.llm import ngram_join
 from armada.sources.tables import read_table
@@ -21,6 +23,15 @@ def test_stages_take_effect(spark, sf001):
     assert encoded.where("lossless").count() == counts[4]
 
 
+def test_columns_named_like_those_of_the_operators_stay(spark, sf0001):
+    names = ["score", "lang_pred", "n_lines", "n_dropped", "repetitions", "whole", "cut_slice", "cut_draw", "target", "source_size"]
+    docs = read_table(spark, sf0001, "documents").withColumns({name: F.lit(77) for name in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = staged(stage(spark, docs, sf0001), "test-stage")
+        assert docs.select(*names).distinct().collect() == [(77,) * len(names)], name
+    assert docs.where("lang is null").count() == 0
+
+
 def test_documents_without_any_language_label_stay(spark):
     rows = [(1, "some words", None), (2, "ещё слова", None), (3, "12 !?", None), (4, None, None), (5, "", None), (6, "1\n漢", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
