@@ -17,22 +17,24 @@ from armada.staging import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters: they have no recognisable language.
+    """Drop documents without letters, and name the language of those that lack it.
 
-    This also holds if no document has a language to learn from.
+    If no document has a language to learn from, ``lang`` stays null.
     """
     apply_recommended_conf(spark)
     model = language_id.learn_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    scored = language_id.with_language(docs.withColumn("_text", F.col("text")), model, "_text")
-    return scored.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    found = docs.withColumn("_language", language_id.language_of(F.col("text"), model)["lang_pred"])
+    known = found.where(F.col("_language") != language_id.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that many documents share; ``n_chars`` follows the text."""
     apply_recommended_conf(spark)
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    kept = line_dedup.drop_repeated_lines(docs, counts=("_n_lines", "_n_dropped"))
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
