@@ -2,15 +2,17 @@
 
 A city such as ``KOTA KARANGSARI SELATAN`` is reduced to the leftmost place
 keyword plus the leftmost direction keyword found in it (``KARANGSARI
-SELATAN``).  The keyword lists come from the region dictionary and are
-compiled into one regular-expression literal per list, so the match runs in
-the JVM inside whole-stage codegen.
+SELATAN``).  The keyword lists come from the region dictionary.  A short list is
+compiled into one regular-expression literal, so the match runs in the JVM inside
+whole-stage codegen.  Its cost grows with the list, so long lists are looked up by hash:
+see :class:`KeywordIndex`.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,13 +38,40 @@ def keyword_alternation(keywords: Sequence[str]) -> str | None:
     return "(" + "|".join(parts) + ")"
 
 
-def first_keyword(c: Column, keywords: Sequence[str] | Column) -> Column:
+@dataclass(frozen=True)
+class KeywordIndex:
+    """Keywords in buckets by a hash of their first characters.
+
+    At each place of a text only the keywords of one bucket are compared, however many there are.
+    """
+
+    width: int  #: number of characters hashed, at most that of the shortest keyword
+    size: int  #: number of buckets
+    buckets: Column  #: constant array of arrays of keywords in list order
+
+    @staticmethod
+    def bucket(start: Column, size: int) -> Column:
+        """Number of the bucket, from 0, of keywords with these first characters."""
+        return F.pmod(F.xxhash64(start), F.lit(size)).cast("int")
+
+    def first_in(self, c: Column) -> Column:
+        def keyword_at(at: Column) -> Column:
+            candidates = F.get(self.buckets, self.bucket(F.substring(c, at, F.lit(self.width)), self.size))
+            return F.get(F.filter(candidates, lambda k: F.substring(c, at, F.length(k)) == k), F.lit(0))
+
+        places = F.sequence(F.lit(1), F.length(c) - self.width + 1)
+        leftmost = F.aggregate(places, F.lit(None).cast("string"), lambda found, at: F.coalesce(found, keyword_at(at)))
+        return F.when(F.length(c) >= self.width, leftmost)
+
+
+def first_keyword(c: Column, keywords: Sequence[str] | KeywordIndex) -> Column:
     """The keyword whose occurrence starts leftmost in ``c``, else null.
 
-    Matches anywhere in the text, without word boundaries.  ``keywords`` may be
-    a column that holds their alternation.
+    Matches anywhere in the text, without word boundaries.
     """
-    pattern = keywords if isinstance(keywords, Column) else F.lit(keyword_alternation(keywords)).cast("string")
+    if isinstance(keywords, KeywordIndex):
+        return keywords.first_in(c)
+    pattern = F.lit(keyword_alternation(keywords)).cast("string")
     return F.nullif(F.call_function("regexp_extract", c, pattern, F.lit(1)), F.lit(""))
 
 
@@ -51,7 +80,7 @@ def join_keywords(prefix: Column, qualifier: Column) -> Column:
     return F.concat(prefix, F.lit(" "), qualifier)
 
 
-def map_region(cleaned: Column, prefixes: Sequence[str] | Column, qualifiers: Sequence[str] | Column) -> Column:
+def map_region(cleaned: Column, prefixes: Sequence[str] | KeywordIndex, qualifiers: Sequence[str] | KeywordIndex) -> Column:
     """Leftmost prefix, a space and leftmost qualifier; else the cleaned text."""
     return F.coalesce(
         join_keywords(first_keyword(cleaned, prefixes), first_keyword(cleaned, qualifiers)),

@@ -5,20 +5,24 @@ beside the mart: the current address of every customer, and the customer each ma
 to.  All three are stored in buckets by customer, so a batch of addresses reads and
 rewrites only the buckets of its customers, and in them only the rows that changed get
 a new stamp.
+
+Files that were loaded in error can be withdrawn, which changes the mart in the same way.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armada.contracts import CUSTOMER_SERVICE_YEARLY
 from armada.operators import latest_per_key, upsert
-from armada.plans.ingest import ADDRESS, stored_addresses
+from armada.plans.ingest import ADDRESS, QUARANTINE, ingest_lines, judged_lines, stored_addresses
 from armada.plans.marts import SERVICE_KEY, customer_names, service_winners, yearly_mart_rows
-from armada.sinks import TableStore
+from armada.session import workspace
+from armada.sinks import Release, TableStore
+from armada.sources import RegionDictionary, Tables, daily_file_name, load_region_dictionary
 
 SERVICE_MART = CUSTOMER_SERVICE_YEARLY.name
 WINNERS = "service_winners"
@@ -65,8 +69,55 @@ def apply_addresses(store: TableStore, run: str, run_ts: _dt.datetime | None = N
     newest = before.groupBy("customer_id").agg(F.max("id").alias("last_id"))
     changed = arrived.join(newest, "customer_id", "left").where(F.col("last_id").isNull() | (F.col("id") >= F.col("last_id")))
     changed = changed.select(*before.columns)
-    rows = store.read(WINNERS, only=buckets).join(changed.select("customer_id", "address"), "customer_id")
     with store.release() as release:
         release.replace_partitions(CURRENT, upsert(before, changed, ["customer_id"]), "bucket")
-        rows = yearly_mart_rows(rows, run_ts, "bucket")
-        release.replace_partitions(SERVICE_MART, upsert(store.read(SERVICE_MART, only=buckets), rows, SERVICE_KEY), "bucket")
+        _change_mart(store, release, changed, buckets, run_ts)
+
+
+def _change_mart(store: TableStore, release: Release, changed: DataFrame, buckets: list[str], run_ts: _dt.datetime | None) -> None:
+    """Give the mart rows of customers their changed ``address``."""
+    rows = store.read(WINNERS, only=buckets).join(changed.select("customer_id", "address"), "customer_id")
+    mart = upsert(store.read(SERVICE_MART, only=buckets), yearly_mart_rows(rows, run_ts, "bucket"), SERVICE_KEY)
+    release.replace_partitions(SERVICE_MART, mart, "bucket")
+
+
+def withdraw_files(
+    store: TableStore, delivered: DataFrame, dictionary: RegionDictionary, names: list[str], run_ts: _dt.datetime | None = None
+) -> DataFrame:
+    """Store the address table as if the files ``names`` had never arrived.
+
+    ``delivered`` has the lines of all landing files, as the archive holds them.  The other files are
+    judged anew: one that was rejected for ids of a withdrawn file is now loaded, and may
+    block another.  Address table, quarantine and mart change in one commit.
+
+    Returns the customers whose current address changes, with the id and address of the row
+    before and after; null where there is none.  Withdrawing again changes nothing.
+    """
+    _, accepted, rejected = judged_lines(store, delivered.where(~F.col("file_name").isin(names)), dictionary)
+    before = current_addresses(stored_addresses(store)).select("customer_id", F.col("id").alias("old_id"), F.col("address").alias("old_address"))
+    with store.release() as release:
+        addresses = release.replace(ADDRESS, accepted)
+        release.replace(QUARANTINE, rejected)
+        after = release.replace(CURRENT, current_addresses(addresses), "bucket")
+        both = before.join(after.select("customer_id", F.col("id").alias("new_id"), F.col("address").alias("new_address")), "customer_id", "full")
+        same = F.col("old_id").eqNullSafe(F.col("new_id")) & F.col("old_address").eqNullSafe(F.col("new_address"))
+        changes = store.stage(both.where(~same), "changed-addresses")
+        if store.exists(SERVICE_MART):
+            changed = changes.select("customer_id", F.col("new_address").alias("address"), customer_bucket())
+            buckets = [f"bucket={b}" for (b,) in changed.select("bucket").distinct().collect()]
+            _change_mart(store, release, changed, buckets, run_ts)
+    return changes
+
+
+# -- jobs over a folder of tables ----------------------------------------------
+WITHDRAWN_DAYS = (_dt.date(2026, 8, 30), _dt.date(2026, 9, 7))
+
+
+def withdraw_address_files_job(spark: SparkSession, folder: str, days: tuple[_dt.date, _dt.date] = WITHDRAWN_DAYS) -> DataFrame:
+    """Load all files and fill the mart, then withdraw the files of the first to the last of ``days``."""
+    t, store = Tables(spark, folder), TableStore(spark, workspace(spark, "withdrawal"))
+    dictionary = load_region_dictionary(t.region_keywords)
+    ingest_lines(store, t.customer_address, dictionary)
+    fill_service_mart(store, t.after_sales_raw, t.customers_raw, t.service_yearly_stored)
+    names = [daily_file_name(days[0] + _dt.timedelta(n)) for n in range((days[1] - days[0]).days + 1)]
+    return withdraw_files(store, t.customer_address, dictionary, names)

@@ -7,22 +7,31 @@ stores it or rejects it whole, and moves a stored file to the archive.
 A file's own faults are found for all files in one pass.  What is left of the
 order of runs is which files repeat each other's ids.  Only names of files pass
 through the driver, as in any folder listing; all lines are written in one job.
+
+:func:`run_scheduled_days` does the same for runs that each wait for their own day's file.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armada.fs import FileSystem
 from armada.operators.acceptance import faultless_files
-from armada.plans.ingest import ADDRESS, STORED_SCHEMA, archive_stored, landing_lines, read_landing_files, standardise, stored_addresses
+from armada.plans.ingest import (
+    ADDRESS, STORED_SCHEMA, archive_stored, ingest_lines, landing_lines, read_landing_files, standardise, stored_addresses,
+)
 from armada.sinks import TableStore
-from armada.sources import RegionDictionary, daily_file_name
+from armada.sources import FileNotDelivered, RegionDictionary, daily_file_name
+
+log = logging.getLogger(__name__)
 
+SCHEDULED_SCHEMA = "run_date date, outcome string, waited_minutes int, rows_written bigint, stored_rows bigint"
 RUNS_SCHEMA = "run_date date, file_name string, outcome string, rows_written bigint"
 
 
@@ -99,3 +108,42 @@ def run_days(
     for (name,) in loaded:
         fs.move(f"{landing}/{name}", f"{archive}/{name}")
     return spark.createDataFrame(runs, RUNS_SCHEMA)
+
+
+def run_scheduled_days(
+    spark: SparkSession, landing: str, archive: str, store: TableStore, dictionary: RegionDictionary,
+    first: _dt.date, last: _dt.date, wait: Callable[[_dt.date], _dt.timedelta], timeout: _dt.timedelta = _dt.timedelta(hours=6),
+) -> DataFrame:
+    """Run the scheduled ingest for all days from ``first`` to ``last``.
+
+    Each run waits only for the file named for its day.  ``wait`` returns how long that took, or
+    raises :class:`FileNotDelivered` once ``timeout`` has passed; the error is logged and the
+    run ends.  As files are named for their days, all that came in time are
+    then judged in one pass in the order of the runs.
+
+    Returns one row per day: ``loaded``, ``rejected`` or ``timed_out``, the minutes waited, the
+    rows written and those stored after the run.  Loaded files go to ``archive``.
+    """
+    archive_stored(store, landing, archive)
+    stored = stored_addresses(store).count()
+    waited: dict[_dt.date, _dt.timedelta | None] = {}
+    for day in (first + _dt.timedelta(n) for n in range((last - first).days + 1)):
+        try:
+            waited[day] = wait(day)
+        except FileNotDelivered as missing:
+            log.error("run of %s: %s", day, missing)
+            waited[day] = None
+    names = [daily_file_name(day) for day, time in waited.items() if time is not None]
+    loaded = {}
+    if names:
+        decisions = ingest_lines(store, read_landing_files(spark, landing, names), dictionary)
+        loaded = {r.file_name: r.rows_read for r in decisions.files.where("accepted").collect()}
+    for name in loaded:
+        store.fs.move(f"{landing.rstrip('/')}/{name}", f"{archive.rstrip('/')}/{name}")
+    runs = []
+    for day, time in waited.items():
+        rows = loaded.get(daily_file_name(day), 0)
+        outcome = "timed_out" if time is None else "loaded" if daily_file_name(day) in loaded else "rejected"
+        stored += rows
+        runs.append((day, outcome, int((timeout if time is None else time).total_seconds() // 60), rows, stored))
+    return spark.createDataFrame(runs, SCHEDULED_SCHEMA)

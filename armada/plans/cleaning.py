@@ -134,31 +134,41 @@ def _added(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     return (rows.unionByName(store.read(name)) if store.exists(name) else rows).distinct()
 
 
-def current_sales(store: TableStore, sales: DataFrame | None = None) -> DataFrame:
-    """Rewrite ``sales_raw`` with one typed row per vehicle, its latest correction.
+#: The current row of a vehicle is the greatest by these columns.
+SALES_ORDER = ("created_at", "price", "invoice_date", "customer_id", "model")
 
-    Ties on created_at go to the highest price, invoice date, customer id and
-    model.  Replaced versions are kept in ``sales_raw_history``; rows that lack a
-    value, can't be read or are too long go to ``sales_raw_quarantine`` as
-    delivered.  Running it on its own output changes nothing.
+
+def split_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid sales with integer price and typed created_at, and the other rows as text.
+
+    A valid row lacks no value, can be read and keeps to the length limits.
     """
-    sales = _current_or(store, SALES_RAW.name, sales).select(*SALES_RAW.schema.fieldNames())
-    sales = sales.withColumns({c: F.col(c).cast("string") for c in ("price", "created_at")})
+    sales = sales.select(*SALES_RAW.schema.fieldNames()).withColumns({c: F.col(c).cast("string") for c in ("price", "created_at")})
     read = {"price": parse_grouped_int(F.col("price")), "created_at": parse_datetime_text(F.col("created_at"))}
     valid = F.lit(True)
     for c in SALES_RAW.required:
         valid = valid & read.get(c, F.col(c)).isNotNull()
     for c, most in SALES_RAW.max_length.items():
         valid = valid & F.coalesce(F.length(c) <= most, F.lit(False))
-    typed = sales.where(valid).withColumns(read)
-    order = [F.col(c).desc() for c in ("created_at", "price", "invoice_date", "customer_id", "model")]
-    current = store.stage(latest_per_key(typed, ["vin"], order), "current-sales")
+    return sales.where(valid).withColumns(read), sales.where(~valid)
+
+
+def current_sales(store: TableStore, sales: DataFrame | None = None) -> DataFrame:
+    """Rewrite ``sales_raw`` with one typed row per vehicle, its latest correction.
+
+    Ties on created_at go to the highest price, invoice date, customer id and
+    model.  Replaced versions are kept in ``sales_raw_history``; rows that lack a
+    value, can't be read or are too long go to ``sales_raw_quarantine`` as
+    delivered.  Running it on its own output changes nothing.
+    """
+    typed, invalid = split_sales(_current_or(store, SALES_RAW.name, sales))
+    current = store.stage(latest_per_key(typed, ["vin"], [F.col(c).desc() for c in SALES_ORDER]), "current-sales")
     history, quarantine = f"{SALES_RAW.name}_history", f"{SALES_RAW.name}_quarantine"
     store.replace_many(
         {
             SALES_RAW.name: current,
             history: _added(store, history, typed.subtract(current)),
-            quarantine: _added(store, quarantine, sales.where(~valid).withColumn("rule", F.lit("invalid_row"))),
+            quarantine: _added(store, quarantine, invalid.withColumn("rule", F.lit("invalid_row"))),
         }
     )
     return store.read(SALES_RAW.name)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armada.functions import parse_date_multi, parse_datetime_text, parse_grouped_int, strip_white_space, year_of
-from armada.operators import latest_per_key
+from armada.operators import hot_keys, latest_per_key, spread_join
 from armada.plans.regions import map_regions
 from armada.sources import RegionDictionary, Tables, load_region_dictionary
 
@@ -64,13 +64,11 @@ def vehicle_current_contact(sales_raw: DataFrame, after_sales_raw: DataFrame, ma
         after_sales_raw.select(vehicle_form().alias("vin"), "customer_id", F.col("service_date").alias("seen"))
     )
     pairs = sightings.groupBy("vin", "customer_id").agg(F.max("seen").alias("seen"))
-    known = master.select("customer_id", F.lit(True).alias("known"))
-    last = pairs.join(known, "customer_id", "left").groupBy("vin").agg(
-        F.max(F.when(F.col("known"), F.struct("seen", "customer_id"))).alias("_last")
-    )
-    last = last.select("vin", F.col("_last.customer_id").alias("customer_id"), F.col("_last.seen").alias("last_seen"))
-    return last.join(master, "customer_id", "left").select(
-        "vin", "customer_id", "last_seen", F.col("name").alias("customer_name"), "address", "city", "province"
+    known = spread_join(pairs, master.withColumn("known", F.lit(True)), "customer_id", hot_keys(after_sales_raw, "customer_id"), "left")
+    contact = F.struct("seen", "customer_id", "name", "address", "city", "province")
+    last = known.groupBy("vin").agg(F.max(F.when(F.col("known"), contact)).alias("last"))
+    return last.select(
+        "vin", "last.customer_id", F.col("last.seen").alias("last_seen"), F.col("last.name").alias("customer_name"), "last.address", "last.city", "last.province"
     )
 
 

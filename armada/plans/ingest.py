@@ -288,25 +288,19 @@ def _store(spark: SparkSession) -> TableStore:
     return TableStore(spark, workspace(spark, "addresses"))
 
 
-def _backfill(spark: SparkSession, folder: str) -> tuple[TableStore, FileDecisions]:
-    t = Tables(spark, folder)
-    store = _store(spark)
-    return store, ingest_lines(store, t.customer_address, load_region_dictionary(t.region_keywords))
-
-
 def address_file_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, decisions = _backfill(spark, folder)
+    """Store the lines of rejected files, and report why they were rejected."""
+    t, store = Tables(spark, folder), _store(spark)
+    decisions, _, rejected = judged_lines(store, t.customer_address, load_region_dictionary(t.region_keywords))
+    store.replace(QUARANTINE, rejected)
     return decisions.reasons
 
 
 def landing_file_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, decisions = _backfill(spark, folder)
-    return decisions.files.select(
-        "file_name",
-        "rows_read",
-        F.when(F.col("accepted"), F.col("rows_read")).otherwise(F.lit(0)).cast("bigint").alias("rows_written"),
-        "accepted",
-    )
+    """Judge the files without storing any."""
+    files = decide_files(landing_lines(_store(spark), Tables(spark, folder).customer_address)).files
+    written = F.when(F.col("accepted"), F.col("rows_read")).otherwise(0).cast("bigint")
+    return files.select("file_name", "rows_read", written.alias("rows_written"), "accepted")
 
 
 def read_landing_typed_job(spark: SparkSession, folder: str) -> DataFrame:

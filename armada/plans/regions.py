@@ -8,7 +8,7 @@ The whole mapping is a projection: no shuffle, no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armada.functions import clean_text, first_keyword, map_region
@@ -16,6 +16,8 @@ from armada.operators import latest_per_key
 from armada.sources import RegionDictionary, Tables, dictionary_lists, load_region_dictionary
 
 FIELDS = ("city", "province")
+#: A customer's versions are put in order by chunks of this many ids, so none is sorted whole by one task.
+CHUNK_IDS = 1_000_000
 
 
 def clean_address_text(lines: DataFrame) -> DataFrame:
@@ -133,18 +135,20 @@ def address_history_intervals(lines: DataFrame) -> DataFrame:
         lines.select("customer_id", "id", "address", "file_name"), ["id"], [F.col("file_name").asc()]
     ).select("customer_id", "id", clean_text(F.col("address")).alias("address"),
              landing_day(F.col("file_name")).alias("valid_from"))
-    w = Window.partitionBy("customer_id").orderBy("id")
-    nxt = F.lead("valid_from").over(w)
-    return versions.select(
-        "customer_id",
-        "id",
-        "address",
-        "valid_from",
-        nxt.alias("valid_to"),
-        F.lead("id").over(w).isNull().alias("is_current"),
+    versions = versions.withColumn("chunk", _chunk())
+    version = F.struct("id", "valid_from")
+    starts = versions.groupBy("customer_id", "chunk").agg(F.min(version).alias("first"))
+    later = starts.select("customer_id", "chunk", F.lead("first").over(Window.partitionBy("customer_id").orderBy("chunk")).alias("later"))
+    following = F.coalesce(F.lead(version).over(Window.partitionBy("customer_id", "chunk").orderBy("id")), F.col("later"))
+    return versions.join(later, ["customer_id", "chunk"]).withColumn("next", following).select(
+        "customer_id", "id", "address", "valid_from", F.col("next.valid_from").alias("valid_to"), F.col("next").isNull().alias("is_current")
     )
 
 
+def _chunk() -> Column:
+    return F.floor(F.col("id") / CHUNK_IDS)
+
+
 def address_changes_per_customer(lines: DataFrame, dictionary: RegionDictionary) -> DataFrame:
     """How often a customer's city or province changes between versions.
 
@@ -154,9 +158,13 @@ def address_changes_per_customer(lines: DataFrame, dictionary: RegionDictionary)
     """
     first = latest_per_key(lines, ["customer_id", "id"], [F.col("file_name").asc(), F.col("city").asc(), F.col("province").asc()])
     known = map_regions(first, dictionary).select("customer_id", "id", *(F.nullif(F.col(f), F.lit("")).alias(f) for f in ("city", "province")))
-    before = Window.partitionBy("customer_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    changed = {f"{f}_changed": F.coalesce(F.col(f) != F.last(f, ignorenulls=True).over(before), F.lit(False)) for f in ("city", "province")}
-    return known.withColumns(changed).groupBy("customer_id").agg(
+    known = known.withColumn("chunk", _chunk())
+    ends = known.groupBy("customer_id", "chunk").agg(*(F.max_by(f, F.when(F.col(f).isNotNull(), F.col("id"))).alias(f) for f in FIELDS))
+    last = lambda f, *within: F.last(f, ignorenulls=True).over(Window.partitionBy(*within[:-1]).orderBy(within[-1]).rowsBetween(Window.unboundedPreceding, -1))
+    earlier = ends.select("customer_id", "chunk", *(last(f, "customer_id", "chunk").alias(f"{f}_earlier") for f in FIELDS))
+    before = {f: F.coalesce(last(f, "customer_id", "chunk", "id"), F.col(f"{f}_earlier")) for f in FIELDS}
+    changed = {f"{f}_changed": F.coalesce(F.col(f) != before[f], F.lit(False)) for f in FIELDS}
+    return known.join(earlier, ["customer_id", "chunk"]).withColumns(changed).groupBy("customer_id").agg(
         F.count("*").alias("versions"),
         F.count_if("city_changed").alias("city_changes"),
         F.count_if("province_changed").alias("province_changes"),

@@ -3,7 +3,7 @@
 It holds ordered keyword lists: ``city`` and ``province`` (direction
 qualifiers), ``city_prefix`` and ``province_prefix`` (place names) and
 ``abbreviate_map`` (abbreviation -> full name, carried but not applied).
-Each list is compiled into one regular expression.
+Short lists are matched by a pattern each, long ones by an index.
 """
 
 from __future__ import annotations
@@ -11,11 +11,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from armada.functions.regions import KeywordIndex
+
 KEYWORD_LISTS = ("city", "province", "city_prefix", "province_prefix")
+#: More keywords than this are looked up in an index.
+MOST_IN_PATTERN = 100
+#: Characters of a keyword that an index hashes at most.
+LONGEST_START = 6
 
 DICTIONARY_SCHEMA = T.StructType(
     [
@@ -29,14 +35,14 @@ DICTIONARY_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class RegionDictionary:
-    """Keywords in order, or a column with their pattern, by list name."""
+    """Keywords in order, or their index, by list name."""
 
-    lists: Mapping[str, Sequence[str] | Column] = field(default_factory=dict)
+    lists: Mapping[str, Sequence[str] | KeywordIndex] = field(default_factory=dict)
 
-    def prefixes(self, fld: str) -> Sequence[str] | Column:
+    def prefixes(self, fld: str) -> Sequence[str] | KeywordIndex:
         return self.lists.get(f"{fld}_prefix", ())
 
-    def qualifiers(self, fld: str) -> Sequence[str] | Column:
+    def qualifiers(self, fld: str) -> Sequence[str] | KeywordIndex:
         return self.lists.get(fld, ())
 
 
@@ -57,22 +63,30 @@ def dictionary_lists(entries: DataFrame) -> DataFrame:
     )
 
 
-def load_region_dictionary(entries: DataFrame) -> RegionDictionary:
-    """Compile the dictionary rows (list_name, position, keyword, expansion).
+def load_region_dictionary(entries: DataFrame, at_most: int = MOST_IN_PATTERN) -> RegionDictionary:
+    """Keyword lists from the dictionary rows (list_name, position, keyword, expansion).
 
-    Spark builds one pattern per list, which expressions read as a scalar
-    subquery; no entry passes through the driver program.
+    Up to ``at_most`` keywords in all become patterns, longer lists an index.  Either is part of
+    the queries that use it, so a dictionary should stay within some megabytes.
     """
-    literal = F.regexp_replace("keyword", r"(\p{Punct})", r"\\$1")
-    ordered = F.array_sort(F.collect_list(F.struct("position", "keyword", literal.alias("literal"))))
-    patterns = (
-        entries.select("list_name", "position", "keyword")
-        .where(F.col("keyword") != "")
-        .distinct()
-        .groupBy("list_name")
-        .agg(F.concat(F.lit("("), F.array_join(ordered["literal"], "|"), F.lit(")")).alias("pattern"))
+    words = entries.where(F.col("list_name").isin(*KEYWORD_LISTS) & (F.col("keyword") != "")).select("list_name", "position", "keyword").distinct()
+    few = words.orderBy("list_name", "position", "keyword").limit(at_most + 1).collect()
+    if len(few) <= at_most:
+        return RegionDictionary({name: [r.keyword for r in few if r.list_name == name] for name in KEYWORD_LISTS})
+    return RegionDictionary({name: _keyword_index(words.where(F.col("list_name") == name)) for name in KEYWORD_LISTS})
+
+
+def _keyword_index(words: DataFrame) -> KeywordIndex:
+    """Built by Spark; the result is one text, which queries hold as a constant."""
+    shortest, count = words.agg(F.min(F.length("keyword")), F.count("*")).first()
+    width, size = min(shortest or 1, LONGEST_START), 2 * count + 1
+    held = words.groupBy(KeywordIndex.bucket(F.substring("keyword", 1, width), size).alias("bucket")).agg(
+        F.array_sort(F.collect_list(F.struct("position", "keyword")))["keyword"].alias("keywords")
     )
-    return RegionDictionary({name: patterns.where(F.col("list_name") == name).select("pattern").scalar() for name in KEYWORD_LISTS})
+    all_buckets = words.sparkSession.range(size).select(F.col("id").cast("int").alias("bucket")).join(held, "bucket", "left")
+    ordered = F.array_sort(F.collect_list(F.struct("bucket", F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"))))
+    text = all_buckets.agg(F.to_json(ordered["keywords"])).first()[0]
+    return KeywordIndex(width, size, F.from_json(F.lit(text), "array<array<string>>"))
 
 
 _JSON_SCHEMA = T.StructType(

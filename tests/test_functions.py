@@ -1,13 +1,14 @@
 """Column expressions on small invented inputs, including odd values."""
 
 import datetime as dt
+import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from armada.functions import (
     clean_text,
     contains_null_token,
+    first_keyword,
     is_null_token,
     map_region,
     parse_date_multi,
@@ -54,6 +55,20 @@ def test_large_region_dictionary(spark):
     assert _one(spark, lambda c: map_region(c, dictionary.prefixes("province"), dictionary.qualifiers("province")), ["A B"]) == ["A B"]
 
 
+def test_index_finds_what_the_pattern_finds(spark):
+    rnd = random.Random(6)
+    word = lambda most: "".join(rnd.choices("AB é🙂.", k=rnd.randrange(1, most)))
+    rows = [(name, i // 2, word(7), None) for name in ("city", "city_prefix") for i in range(60)]
+    rows += [("province", i, "ABC" + word(5), None) for i in range(9)] + [("province_prefix", 1, "", None)]
+    entries = spark.createDataFrame(rows, "list_name string, position int, keyword string, expansion string")
+    short, long = load_region_dictionary(entries), load_region_dictionary(entries, at_most=10)
+    texts = ["", None, "A", "ABC", *(word(30) for _ in range(300)), *("ABC" + word(9) for _ in range(50))]
+    for name in ("city", "city_prefix", "province", "province_prefix"):
+        found = [_one(spark, lambda c: first_keyword(c, words.lists[name]), texts) for words in (short, long)]
+        assert found[0] == found[1], name
+        assert any(found[0]) == (name != "province_prefix")
+
+
 def test_keywords_are_literal_and_ties_go_to_list_order(spark):
     # "NUSA" and "NUSA INDAH" start at one position: the earlier list entry wins.
     assert _one(spark, lambda c: map_region(c, ["NUSA", "NUSA INDAH"], ["BARAT"]), ["NUSA INDAH BARAT"]) == ["NUSA BARAT"]

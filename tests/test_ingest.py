@@ -4,7 +4,6 @@ import re
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from armada.operators.acceptance import decide_files
 from armada.plans import ingest

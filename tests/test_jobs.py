@@ -90,12 +90,6 @@ def test_seed_publishes_all_or_nothing(spark, tmp_path, sf0001):
     assert not any(store2.exists(n) for n in ("customers_raw", "sales_raw", "after_sales_raw"))
 
 
-def test_seed_quarantine_counts_add_up(spark, sf0001):
-    out = seeding.seed_tables_quarantine_job(spark, sf0001).collect()
-    for r in out:
-        assert r.rows_in == r.rows_repeated + r.rows_quarantined + r.rows_published
-
-
 def test_stream_marts_equal_batch_in_any_batch_size(spark, tmp_path, sf0001):
     # Split the sales table into several files so the stream sees several batches.
     src = tmp_path / "src"

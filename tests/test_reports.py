@@ -9,7 +9,9 @@ from armada.sources import RegionDictionary
 LINES = "customer_id long, id long, address string, city string, province string, created_at string, file_name string"
 
 
-def test_address_changes(spark):
+@pytest.mark.parametrize("chunk", [3, 1_000_000])
+def test_address_changes(spark, monkeypatch, chunk):
+    monkeypatch.setattr(regions, "CHUNK_IDS", chunk)
     cities = {1: ["a", None, "A "], 2: ["a", "", "b"], 3: ["a", "b", "a"], 4: [None, "a"], 5: ["x"]}
     rows = [(c, 10 * c + i, None, city, "p" if (c, i) != (3, 1) else "q", None, "f2") for c, names in cities.items() for i, city in enumerate(names)]
     rows += [(5, 50, None, "other", "q", None, "f3"), rows[0]]
