@@ -39,7 +39,7 @@ WANTED = (
 )
 
 
-@pytest.mark.parametrize("at_once", [1, 100])
+@pytest.mark.parametrize("at_once", [3, 100])
 def test_faulty_files_are_quarantined_and_later_ones_load(spark, tmp_path, at_once):
     store = TableStore(spark, str(tmp_path / "store"))
     deliver(tmp_path / "landing", FAULTY | GOOD)
