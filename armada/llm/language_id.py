@@ -140,7 +140,8 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
             names, scores = model.score(texts)
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return predict(text)
+    # Spark would run a deterministic function once for a filter on its result and again for the result.
+    return predict.asNondeterministic()(text)
 
 
 def with_language(documents: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:

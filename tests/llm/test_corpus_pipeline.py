@@ -57,3 +57,8 @@ def test_odd_and_empty_documents(spark):
     empty = spark.createDataFrame([], schema)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, "").count() == 0, name
+
+
+def test_languages_are_predicted_once(spark, sf0001):
+    known = corpus_pipeline.keep_known_languages(spark, read_table(spark, sf0001, "documents"), "")
+    assert known._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
