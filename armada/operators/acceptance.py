@@ -73,7 +73,7 @@ def _file_checks(lines: DataFrame, stored_ids: DataFrame | None) -> DataFrame:
     out = base.join(repeated, "file_name", "left").fillna(0, ["repeated_key"])
     if stored_ids is not None:
         pre = (
-            lines.join(stored_ids.select("id").distinct(), "id", "left_semi")
+            lines.join(stored_ids.select("id"), "id", "left_semi")
             .groupBy("file_name")
             .agg(F.count("*").alias("prestored_key"))
         )
@@ -137,7 +137,7 @@ def decide_files(lines: DataFrame, stored_ids: DataFrame | None = None) -> FileD
     # Per-file and per-contested-id tables are small and read several times.
     checks = staged(_file_checks(lines, stored_ids), "file-checks")
     valid = checks.where(FAULTLESS).select("file_name")
-    membership = lines.join(valid, "file_name", "left_semi").select("id", "file_name").distinct()
+    membership = lines.join(valid, "file_name", "left_semi").select("id", "file_name")  # no valid file repeats an id
     contested_ids = membership.groupBy("id").count().where(F.col("count") > 1).select("id")
     contested = staged(membership.join(contested_ids, "id", "left_semi"), "contested-ids")
     resolved = _resolve_contested(contested)
@@ -147,14 +147,12 @@ def decide_files(lines: DataFrame, stored_ids: DataFrame | None = None) -> FileD
     )
     accepted_lines = lines.join(accepted_files, "file_name", "left_semi")
 
-    # stored_key: lines whose id an earlier accepted file (or an earlier run) stored.
-    first_store = (
-        lines.join(accepted_files, "file_name", "left_semi")
-        .groupBy("id")
-        .agg(F.min("file_name").alias("stored_by"))
-    )
+    # stored_key: lines whose id an earlier accepted file (or an earlier run) stored.  Accepted
+    # files share no id, so a line meets one stored row at most, and only rejected files have such lines.
+    rejected_lines = lines.join(checks.join(accepted_files, "file_name", "left_anti"), "file_name", "left_semi")
     stored_later = (
-        lines.join(first_store, "id")
+        rejected_lines.select("id", "file_name")
+        .join(accepted_lines.select("id", F.col("file_name").alias("stored_by")), "id")
         .where(F.col("stored_by") < F.col("file_name"))
         .groupBy("file_name")
         .agg(F.count("*").alias("run_stored_key"))

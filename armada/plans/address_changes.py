@@ -1,8 +1,8 @@
 """Keep the yearly service mart current while address files arrive.
 
-A new address changes only the mart rows of its customer.  Two helper tables are kept
-beside the mart: the current address of every customer, and the customer each mart row goes
-to.  All three are stored in buckets by customer, so a batch of addresses reads and
+A new address changes only the mart rows of its customer.  So the stored mart also names
+the customer of each row, and a helper table beside it holds the current address of every
+customer.  Both are stored in buckets by customer, so a batch of addresses reads and
 rewrites only the buckets of its customers, and in them only the rows that changed get
 a new stamp.
 
@@ -20,12 +20,11 @@ from armada.contracts import CUSTOMER_SERVICE_YEARLY
 from armada.operators import latest_per_key, upsert
 from armada.plans.ingest import ADDRESS, QUARANTINE, ingest_lines, judged_lines, stored_addresses
 from armada.plans.marts import SERVICE_KEY, customer_names, service_winners, yearly_mart_rows
-from armada.session import workspace
+from armada.session import run_timestamp, timestamp_literal, workspace
 from armada.sinks import Release, TableStore
 from armada.sources import RegionDictionary, Tables, daily_file_name, load_region_dictionary
 
 SERVICE_MART = CUSTOMER_SERVICE_YEARLY.name
-WINNERS = "service_winners"
 CURRENT = "current_addresses"
 BUCKETS = 64
 
@@ -43,20 +42,27 @@ def current_addresses(addresses: DataFrame) -> DataFrame:
 def fill_service_mart(
     store: TableStore, after_sales_raw: DataFrame, customers_raw: DataFrame, stored: DataFrame, run_ts: _dt.datetime | None = None
 ) -> None:
-    """Refresh the whole mart from the tickets, and store the helper tables.
+    """Refresh the whole mart from the tickets, and store the helper table.
 
     ``stored`` is the mart before; of it, keys without tickets stay.
     """
     names = customer_names(customers_raw).withColumnsRenamed({"id": "customer_id", "name": "customer_name"})
     with store.release() as release:
         current = release.replace(CURRENT, current_addresses(stored_addresses(store)), "bucket")
-        winners = release.replace(WINNERS, service_winners(after_sales_raw, names).select("*", customer_bucket()), "bucket")
-        rows = yearly_mart_rows(winners.join(current.drop("id", "bucket"), "customer_id", "left"), run_ts, "bucket")
+        customers = names.join(current.select("customer_id", "address"), "customer_id", "left")
+        winners = service_winners(after_sales_raw, customers)
+        rows = store.stage(yearly_mart_rows(winners, run_ts, "customer_id", customer_bucket()), "service-rows")
         # Rows without a customer share a bucket that no address touches.
-        before = stored.select(*CUSTOMER_SERVICE_YEARLY.schema.fieldNames(), F.lit(-1).alias("bucket"))
+        nobody = F.lit(None).cast(rows.schema["customer_id"].dataType).alias("customer_id")
+        before = stored.select(*CUSTOMER_SERVICE_YEARLY.schema.fieldNames(), nobody, F.lit(-1).alias("bucket"))
         release.replace(SERVICE_MART, upsert(before, rows, SERVICE_KEY), "bucket")
 
 
+def follows_addresses(store: TableStore) -> bool:
+    """Whether the store has a mart that :func:`apply_addresses` can change."""
+    return store.exists(CURRENT) and store.exists(SERVICE_MART) and "customer_id" in store.read(SERVICE_MART).columns
+
+
 def apply_addresses(store: TableStore, run: str, run_ts: _dt.datetime | None = None) -> None:
     """Bring the addresses that ``run`` stored into the mart.
 
@@ -74,11 +80,22 @@ def apply_addresses(store: TableStore, run: str, run_ts: _dt.datetime | None = N
         _change_mart(store, release, changed, buckets, run_ts)
 
 
+def with_new_addresses(mart: DataFrame, changed: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """The mart with the ``address`` of changed customers upserted into their rows.
+
+    An address adds no vehicle, so every key is stored already and one join by
+    customer does it.  Rows of other customers keep their stamp.
+    """
+    new = changed.select("customer_id", F.col("address").alias("_address"), F.lit(True).alias("_changed"))
+    values = {"address": F.col("_address"), "last_updated": timestamp_literal(run_timestamp(run_ts))}
+    met = mart.join(new, "customer_id", "left")
+    return met.withColumns({c: F.when(F.col("_changed"), v).otherwise(F.col(c)) for c, v in values.items()}).select(*mart.columns)
+
+
 def _change_mart(store: TableStore, release: Release, changed: DataFrame, buckets: list[str], run_ts: _dt.datetime | None) -> None:
     """Give the mart rows of customers their changed ``address``."""
-    rows = store.read(WINNERS, only=buckets).join(changed.select("customer_id", "address"), "customer_id")
-    mart = upsert(store.read(SERVICE_MART, only=buckets), yearly_mart_rows(rows, run_ts, "bucket"), SERVICE_KEY)
-    release.replace_partitions(SERVICE_MART, mart, "bucket")
+    mart = store.read(SERVICE_MART, only=buckets)
+    release.replace_partitions(SERVICE_MART, with_new_addresses(mart, changed, run_ts), "bucket")
 
 
 def withdraw_files(

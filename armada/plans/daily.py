@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from armada.contracts import CUSTOMER_SERVICE_YEARLY, SALES_MONTHLY
 from armada.operators import latest_per_key, upsert
-from armada.plans.address_changes import SERVICE_MART, WINNERS, apply_addresses, fill_service_mart
+from armada.plans.address_changes import SERVICE_MART, apply_addresses, fill_service_mart, follows_addresses
 from armada.plans.ingest import (
     DEFAULT_RUN_DATE,
     RejectedFile,
@@ -60,7 +60,7 @@ def refresh_after_batch(store: TableStore, t: Tables, run: str, run_ts: _dt.date
     The first time both are computed in full.  From then on only the mart rows of
     customers in the run change, and the months of sales entered meanwhile.
     """
-    if store.exists(WINNERS):
+    if follows_addresses(store):
         apply_addresses(store, run, run_ts)
         refresh_entered_sales(store, SALES_MART, t.sales_raw, run_ts)
     else:

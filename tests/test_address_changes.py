@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from armada.plans.address_changes import SERVICE_MART
+from armada.plans.address_changes import SERVICE_MART, with_new_addresses
 from armada.plans.daily import SALES_MART, refresh_after_batch
 from armada.plans.ingest import ingest_lines, stored_addresses
 from armada.plans.marts import SALES_KEY, SERVICE_KEY, customer_service_yearly, sales_monthly
@@ -40,3 +40,15 @@ def test_each_batch_changes_only_its_customers(spark, tmp_path, sf0001):
     sales = sales_monthly(t.sales_raw)
     want = upsert(t.sales_monthly_stored.select(*sales.columns), sales, SALES_KEY).drop("last_updated")
     assert store.read(SALES_MART).select(*want.columns).exceptAll(want).isEmpty() and store.read(SALES_MART).count() == want.count()
+
+
+def test_new_addresses_take_one_join(spark):
+    old, new = dt.datetime(2026, 1, 1), dt.datetime(2027, 1, 1)
+    schema = "vin string, address string, last_updated timestamp_ntz, customer_id long"
+    mart = spark.createDataFrame([("a", "x", old, 1), ("b", "x", old, 1), ("c", "y", old, 2), ("d", None, old, None), ("e", "z", old, 3)], schema)
+    changed = spark.createDataFrame([(1, "moved"), (3, None), (4, "no vehicle")], "customer_id long, address string")
+    got = with_new_addresses(mart, changed, new)
+    assert sorted((r.vin, r.address, r.last_updated) for r in got.collect()) == [
+        ("a", "moved", new), ("b", "moved", new), ("c", "y", old), ("d", None, old), ("e", None, new)
+    ]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
