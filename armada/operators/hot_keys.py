@@ -18,9 +18,11 @@ def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """Keys that hold more than ``share`` of all rows; fewer than ``1 / share`` of them.
 
     They are counted at once, so that plans that use them repeatedly don't count again.
+    The number of all rows is the sum of the sizes, so ``rows`` is read once.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    return rows.sparkSession.createDataFrame(sizes.where(F.col("_rows") > rows.count() * share).select(key).toArrow())
+    total = sizes.agg(F.sum("_rows")).scalar()
+    return rows.sparkSession.createDataFrame(sizes.where(F.col("_rows") > total * share).select(key).toArrow())
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "inner", salts: int = SALTS) -> DataFrame:

@@ -8,8 +8,9 @@ readers see either the old warehouse or the new one.
 
 from __future__ import annotations
 
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from armada.contracts import AFTER_SALES, CUSTOMER_SERVICE_YEARLY, CUSTOMERS, SALES, SALES_MONTHLY
@@ -22,6 +23,8 @@ from armada.session import run_timestamp, workspace
 from armada.sinks import TableStore
 from armada.sources import RegionDictionary, Tables, load_region_dictionary
 
+log = logging.getLogger(__name__)
+
 # Which of several valid rows with one key is published: the greatest by these.
 PREFERENCE = {
     CUSTOMERS.name: ("created_at", "name", "dob"),
@@ -43,10 +46,12 @@ def rebuild_warehouse(
     with store.release() as release:
         for name, contract in BY_NAME.items():
             raw = bind_by_name(delivered[name], contract)
-            judged = store.stage(raw.withColumn("rule", row_failures(contract)), f"{name}-judged")
-            release.replace(f"{name}_quarantine", judged.where("rule is not null"))
+            rows_read = Observation()
+            counted = raw.observe(rows_read, F.count(F.lit(1)).alias("rows"))
+            release.replace(f"{name}_quarantine", counted.withColumn("rule", row_failures(contract)).where("rule is not null"))
+            log.info("%s: %d rows read", name, rows_read.get.get("rows", 0))
             order = [F.col(c).desc_nulls_last() for c in PREFERENCE[name]]
-            tables[name] = release.replace(name, latest_per_key(typed(judged.where("rule is null"), contract), list(contract.key), order))
+            tables[name] = release.replace(name, latest_per_key(typed(raw.where(row_failures(contract).isNull()), contract), list(contract.key), order))
         addresses = release.replace(ADDRESS, accepted)
         release.replace(QUARANTINE, rejected)
         release.replace(SALES_MONTHLY.name, sales_monthly(tables[SALES.name], run_ts))

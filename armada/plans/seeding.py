@@ -123,8 +123,9 @@ def row_failures(contract: TableContract, key_rows: Column | None = None) -> Col
         rules.append(((after[c] if c in after else F.col(c)).isNull(), "not_null"))
     for c, limit in contract.max_length.items():
         rules.append((F.length(F.col(c).cast("string")) > limit, "too_long"))
-    for _, cond in _bad_values(contract).items():
-        rules.append((cond, "bad_value"))
+    for c, cond in _bad_values(contract).items():
+        if c not in _required(contract):  # else it is null after the fixes, which was found above
+            rules.append((cond, "bad_value"))
     expr = None
     for cond, name in rules:
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))

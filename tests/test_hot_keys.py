@@ -20,6 +20,20 @@ def test_hot_keys_are_found_and_bounded(spark):
     assert hot_keys(rows.limit(0), "customer_id").count() == 0
 
 
+def test_hot_keys_read_the_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    with_nulls = tickets(spark, 6_000).withColumn("customer_id", F.nullif("customer_id", F.lit(7)))
+    rows = with_nulls.mapInArrow(counted, with_nulls.schema)
+    assert [r.customer_id for r in hot_keys(rows, "customer_id").collect()] == [None]
+    assert seen.value == 6_000
+
+
 def test_join_gives_the_same_rows_in_even_partitions(spark):
     rows = tickets(spark, 60_000).unionByName(spark.sql("select 'x' service_ticket, 'V' vin, cast(null as long) customer_id, date'2026-01-02' service_date"))
     names = spark.range(4000).select(F.col("id").alias("customer_id"), F.concat(F.lit("n"), "id").alias("name"))

@@ -39,6 +39,32 @@ def test_rebuild_publishes_each_key_once(spark, tmp_path):
     assert sorted(r.id for r in stored_addresses(store).collect()) == [1, 3]
 
 
+def test_rebuild_copies_no_raw_table_aside(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", rebuild.__name__):
+        rebuild.rebuild_warehouse(TableStore(spark, str(tmp_path)), delivered(spark), landing(spark), RegionDictionary())
+    assert {p.name.rpartition("-")[0] for p in (tmp_path / "_staging").iterdir()} == {"landing-lines", "file-decisions", "file-reasons"}
+    assert [r.getMessage() for r in caplog.records if r.name == rebuild.__name__] == [
+        "customers_raw: 6 rows read", "sales_raw: 4 rows read", "after_sales_raw: 7 rows read"
+    ]
+
+
+def test_rebuild_from_empty_tables(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    nothing = {name: spark.createDataFrame([], rows.schema) for name, rows in delivered(spark).items()}
+    assert rebuild.rebuild_warehouse(store, nothing, landing(spark).limit(0), RegionDictionary()).isEmpty()
+    assert all(store.read(f"{name}_quarantine").isEmpty() for name in nothing)
+
+
+def test_rebuild_names_the_first_broken_rule(spark, tmp_path):
+    # Made-up rows: an unreadable or missing value is a missing one, even in a row with a text that is too long.
+    store, rows = TableStore(spark, str(tmp_path)), delivered(spark)
+    sales = [("V1", 1, "M", DAY, "1,5", T1), ("V2", 1, "M" * 101, DAY, "5", "soon"), ("V" * 21, 1, "M", DAY, "5", T1), ("V4", 1, "M", DAY, None, None), (None, 1, "M", DAY, "5", T1)]
+    rows["sales_raw"] = spark.createDataFrame(sales, SALES_RAW.schema)
+    rebuild.rebuild_warehouse(store, rows, landing(spark), RegionDictionary())
+    got = {(r.vin, r.rule) for r in store.read("sales_raw_quarantine").collect()}
+    assert got == {("V1", "not_null"), ("V2", "not_null"), ("V" * 21, "too_long"), ("V4", "not_null"), (None, "not_null")}
+
+
 def test_failed_rebuild_publishes_nothing(spark, tmp_path, monkeypatch):
     def fails(*args, **kwargs):
         raise OSError("disk full")
