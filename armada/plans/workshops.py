Workshop demand (services_by_region): match tickets to stays instead of listing all service days

Symptom: The report wrote 320 MB of shuffle for 0.06 GB of tables.
Evidence: Tickets were made distinct twice, and every customer and service day was grouped, dealt by customer to find the version of that day, and dealt again to join the tickets. There are nearly as many such days as tickets.
Fix: Only address versions are put in order, as stays from one landing day to the next. Tickets are made distinct once and meet the stays of their customer, with hot customers dealt to many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 568 -> 597 s, shuffle 3.20 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.45 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 570 -> 512 MB; at 6 GB of input CPU 2520 -> 2001 s, shuffle 19.31 -> 13.95 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.66 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 789 -> 621 MB; with hot keys, at 1 GB of input CPU 662 -> 582 s, shuffle 2.96 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.43 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 638 -> 545 MB.

@@ -1,9 +1,9 @@
 """Workshop demand: service tickets by the region where the customer lived at the time.
 
 A ticket takes the address version with the highest id that had landed by its service
-date.  Tickets and versions are first reduced to one row per customer and day.
-Days in order then carry the newest version along, so even a fleet operator
-with a large share of all tickets is a short list of days.
+date.  Versions are first reduced to one row per customer and landing day, so that even a
+fleet operator who sends many addresses is a short list of stays.  Each ticket is then
+matched with the stay it falls in.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armada.functions import month_of
-from armada.operators import latest_per_key
+from armada.operators import hot_keys, latest_per_key, spread_join
 from armada.plans.regions import landing_day, map_regions
 from armada.sources import RegionDictionary, Tables, load_region_dictionary
 
@@ -29,31 +29,42 @@ def address_versions(lines: DataFrame, dictionary: RegionDictionary) -> DataFram
     return map_regions(first, dictionary).select("customer_id", "id", "day", "city", "province")
 
 
-def services_by_region(after_sales_raw: DataFrame, lines: DataFrame, dictionary: RegionDictionary) -> DataFrame:
-    """Tickets, vehicles and assumed regions per month, province and city.
+def region_stays(versions: DataFrame) -> DataFrame:
+    """Where each customer lived from the day a version ``landed`` ``until`` the next one did.
 
-    If no version had landed by the service date, the lowest id is assumed.
-    Customers without a version have a null region.
+    ``known`` is the version with the highest id by then.  The ``earliest`` stay also stands
+    for the time before, with the lowest id of all as ``assumed`` version.
     """
-    tickets = after_sales_raw.where("service_date is not null").select("service_ticket", "vin", "customer_id", F.col("service_date").alias("day"))
-    tickets = tickets.dropDuplicates(["service_ticket"])
     version = F.struct("id", "province", "city")
-    seen = address_versions(lines, dictionary).select("customer_id", "day", version.alias("version"))
-    days = tickets.select("customer_id", "day", F.lit(None).alias("version")).unionByName(seen).groupBy("customer_id", "day")
-    days = days.agg(F.max("version").alias("newest"), F.min("version").alias("oldest"))
+    days = versions.groupBy("customer_id", F.col("day").alias("landed")).agg(F.max(version).alias("newest"), F.min(version).alias("oldest"))
     customer = Window.partitionBy("customer_id")
-    days = days.select(
+    in_order = customer.orderBy("landed")
+    return days.select(
         "customer_id",
-        "day",
-        F.max("newest").over(customer.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("known"),
+        "landed",
+        F.lead("landed").over(in_order).alias("until"),
+        F.lag("landed").over(in_order).isNull().alias("earliest"),
+        F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("known"),
         F.min("oldest").over(customer).alias("first"),
     )
-    lived = F.coalesce("known", "first")
-    assumed = F.col("known").isNull() & F.col("first").isNotNull()
-    regions = days.select("customer_id", "day", lived["province"].alias("province"), lived["city"].alias("city"), assumed.alias("assumed"))
-    return tickets.join(regions, ["customer_id", "day"]).groupBy(month_of(F.col("day")).alias("periode"), "province", "city").agg(
-        F.count("*").alias("tickets"), F.count_distinct("vin").alias("vehicles"), F.count_if("assumed").alias("assumed")
-    )
+
+
+def services_by_region(after_sales_raw: DataFrame, lines: DataFrame, dictionary: RegionDictionary) -> DataFrame:
+    """Tickets, vehicles and assumed regions per month, province and city.
+
+    If no version had landed by the service date, the lowest id is assumed.
+    Customers without a version have a null region.
+    """
+    tickets = after_sales_raw.where("service_date is not null").select("service_ticket", "vin", "customer_id", F.col("service_date").alias("day"))
+    tickets = tickets.dropDuplicates(["service_ticket"]).where("customer_id is not null")
+    stays = region_stays(address_versions(lines, dictionary))
+    met = spread_join(tickets, stays, "customer_id", hot_keys(after_sales_raw, "customer_id"), "left")
+    during = (F.col("earliest") | (F.col("day") >= F.col("landed"))) & F.coalesce(F.col("day") < F.col("until"), F.lit(True))
+    assumed = F.col("day") < F.col("landed")
+    lived = F.when(assumed, F.col("first")).otherwise(F.col("known"))
+    return met.where(F.col("landed").isNull() | during).groupBy(
+        month_of(F.col("day")).alias("periode"), lived["province"].alias("province"), lived["city"].alias("city")
+    ).agg(F.count("*").alias("tickets"), F.count_distinct("vin").alias("vehicles"), F.count_if(assumed).alias("assumed"))
 
 
 def services_by_region_job(spark: SparkSession, folder: str) -> DataFrame:

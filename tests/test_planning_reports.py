@@ -56,6 +56,22 @@ def test_services_by_region_match_one_ticket_at_a_time(spark, sf001):
     assert any(w[5] for w in want) and any(w[5] < w[3] for w in want)
 
 
+def test_services_of_odd_rows(spark, capsys):
+    # Made-up tickets: one is repeated, one has no customer, one no date; customer 1 gets a lower id last.
+    on = lambda day: dt.date(2026, 1, day)
+    tickets = [("a", "V", 1, on(1)), ("b", "V", 1, on(5)), ("b", "V", 1, on(5)), ("c", "W", 1, on(9)), ("d", None, 2, on(9)), ("e", "V", None, on(9)), ("f", "V", 1, None)]
+    lines = [(5, 1, "old", None, 3), (7, 1, "new", "", 5), (6, 1, "late", "p", 8), (4, 1, "last", "p", 9), (8, None, "x", "y", 1)]
+    lines = [(*line[:4], None, f"customer_address_202601{line[4]:02}.csv") for line in lines]
+    found = workshops.services_by_region(
+        spark.createDataFrame(tickets, "service_ticket string, vin string, customer_id long, service_date date"),
+        spark.createDataFrame(lines, "id long, customer_id long, city string, province string, address string, file_name string"),
+        RegionDictionary(),
+    )
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(service_ticket") == 1
+    assert sorted(map(tuple, found.collect()), key=str) == [("2026-01", "", "NEW", 2, 2, 0), ("2026-01", "P", "LAST", 1, 1, 1), ("2026-01", None, None, 1, 0, 0)]
+
+
 def test_forecast_beats_repeating_last_year(spark, sf001):
     sales = Tables(spark, sf001).sales_raw
     found = forecast.forecast_model_sales(sales).collect()
