@@ -132,6 +132,23 @@ def row_failures(contract: TableContract, key_rows: Column | None = None) -> Col
     return expr
 
 
+def judged_rows(raw: DataFrame, contract: TableContract) -> DataFrame:
+    """Distinct rows with their number of ``_copies`` and the first ``rule`` they break.
+
+    ``_key_rows`` counts the distinct rows with the row's key.  Equal rows have equal keys,
+    so rows dealt by key and sorted once, key first, serve both counts.
+    """
+    key, rest = list(contract.key), [c for c in raw.columns if c not in contract.key]
+    copies = Window.partitionBy(*key, *rest).orderBy(*key)
+    distinct = raw.repartition(*key).select(
+        "*",
+        F.count("*").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_copies"),
+        F.row_number().over(copies).alias("_copy"),
+    ).where("_copy = 1").drop("_copy")
+    with_keys = distinct.withColumn("_key_rows", F.count("*").over(Window.partitionBy(*key)))
+    return with_keys.withColumn("rule", row_failures(contract, F.col("_key_rows")))
+
+
 def seed_tables_quarantine(store: TableStore, delivered: dict[str, DataFrame]) -> DataFrame:
     """Publish rows that meet the contracts, quarantine the rest.
 
@@ -141,11 +158,7 @@ def seed_tables_quarantine(store: TableStore, delivered: dict[str, DataFrame]) -
     writes, counts = {}, []
     for name, contract in BY_NAME.items():
         raw = bind_by_name(delivered[name], contract)
-        distinct = raw.groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
-        with_keys = distinct.withColumn(
-            "_key_rows", F.count("*").over(Window.partitionBy(*contract.key))
-        )
-        judged = with_keys.withColumn("rule", row_failures(contract, F.col("_key_rows"))).checkpoint()
+        judged = judged_rows(raw, contract).checkpoint()
         writes[name] = typed(judged.where(F.col("rule").isNull()), contract)
         writes[f"{name}_quarantine"] = judged.where(F.col("rule").isNotNull()).drop("_key_rows", "_copies")
         counts.append(

@@ -73,6 +73,20 @@ def test_empty_table_is_left_alone(spark, tmp_path):
     assert not store.exists("sales_raw")
 
 
+def test_seed_rows_are_judged_with_one_shuffle(spark, capsys):
+    # Made-up rows: one comes three times, one vehicle has two prices, two rows have no vehicle.
+    row = lambda vin, price: (vin, 1, "A", dt.date(2025, 1, 3), price, "2025-01-03 9:00:00")
+    sales = [row("V1", "100"), row("V2", "5"), row("V1", "100"), row("V2", "6"), row("V1", "100"), row(None, None), row(None, None), row(None, "7"), row("V3", None)]
+    judged = seeding.judged_rows(_sales(spark, sales), seeding.BY_NAME["sales_raw"])
+    judged.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    assert sorted(((r.vin, r.price, r["_copies"], r["_key_rows"], r.rule) for r in judged.collect()), key=str) == sorted([
+        ("V1", "100", 3, 1, None), ("V2", "5", 1, 2, "duplicate_key"), ("V2", "6", 1, 2, "duplicate_key"),
+        (None, None, 2, 2, "duplicate_key"), (None, "7", 1, 2, "duplicate_key"), ("V3", None, 1, 1, "not_null"),
+    ], key=str)
+    assert seeding.judged_rows(_sales(spark, []), seeding.BY_NAME["sales_raw"]).isEmpty()
+
+
 def test_seed_publishes_all_or_nothing(spark, tmp_path, sf0001):
     store = TableStore(spark, str(tmp_path / "seed"))
     customers = spark.createDataFrame([(1, "Ani", "1990-01-02", "2025-01-01 9:00:00")], "ID long, Name string, DOB string, created_at string")
